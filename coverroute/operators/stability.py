@@ -11,6 +11,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.functions import pandas_udf
 
 from coverroute.functions.columns import rounded_r_squared
@@ -68,7 +69,7 @@ def paired_halves(df: DataFrame, keys: Sequence[str], value: str, week: str,
     return pairs.withColumn("r_squared", rounded_r_squared(F.col(a), F.col(b), window=everything))
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _t975(df: pd.Series) -> pd.Series:
     return df.map(lambda d: t_quantile(0.975, float(d)) if pd.notna(d) and d > 0 else None)
 
