@@ -144,3 +144,25 @@ def play_min_season(plays: DataFrame) -> DataFrame:
 __all__ = ["clean_routes", "route_combinations", "model_frame", "model_frame_with",
            "standin_pred", "with_route_count", "play_first_values", "play_min_season",
            "MODEL_CATEGORIES", "SUPPORT_CATEGORIES"]
+
+
+# The two halves of the model frame's row filter, for jobs that see plays and players apart
+# (a stream, for instance). A model-frame row is one qualifying play row paired with one
+# qualifying target row of the same play.
+_PLAY_COMPLETE = ["GameID", "EventID", "Week", "OffensiveTeam", "DefensiveTeam",
+                  "OffTeamScoreBefore", "DefTeamScoreBefore", "Down", "ToGo", "SideOfField",
+                  "StartYard", "Shotgun", "DropType", "CoverageScheme", "EPA"]
+_TARGET_COMPLETE = ["GameID", "EventID", "PlayerId", "Route", "FastMotion", "SideOfCenter",
+                    "Order_OutsideToInside"]
+
+
+def model_play_rows(plays: DataFrame) -> DataFrame:
+    """Play rows that can enter the model frame."""
+    return drop_incomplete(pass_plays(plays), _PLAY_COMPLETE)
+
+
+def model_target_rows(players: DataFrame) -> DataFrame:
+    """Target player rows that can enter the model frame, with their route category."""
+    targets = drop_incomplete(players.filter(F.col("Target") == 1), _TARGET_COMPLETE)
+    return (targets.filter(F.col("Route") != PICK)
+            .withColumn("route_category", route_category("Route", MODEL_DOUBLE_MOVE)))

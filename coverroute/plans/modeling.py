@@ -225,7 +225,7 @@ def train_test_split_job(spark: SparkSession, folder: str) -> DataFrame:
     as tables."""
     split = train_test_split(_frame(spark, folder)).select("GameID", "EventID", "PlayerId", "is_train")
     root = output_root(spark, "train_test_split")
-    split.write.mode("overwrite").partitionBy("is_train").parquet(f"{root}/assignment")
+    split.write.mode("overwrite").parquet(f"{root}/assignment")
     assigned = spark.read.parquet(f"{root}/assignment")
     assigned.filter("is_train").drop("is_train").write.mode("overwrite").parquet(f"{root}/train")
     assigned.filter("NOT is_train").drop("is_train").write.mode("overwrite").parquet(f"{root}/test")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverroute.session import checkpoint_dir
+from coverroute.sources.versioned import VersionedTable
 from coverroute.sources.tables import PLAY_BY_PLAY_SCHEMA, PLAY_KEY, apply_schema, read_table
 
 ORDER_COLUMN = "ChartedAt"
@@ -46,36 +47,20 @@ def merge_revisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 class CurrentPlaysTable:
-    """A current-plays table kept as numbered Parquet versions under ``root``.
-
-    Each merge writes a new version next to the old ones and then records it in a small
-    ``_versions`` table; readers take the highest recorded version, so a merge stopped halfway
-    leaves the previous version in place.
-    """
+    """The current-plays table under ``root``, one committed version per merge."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _versions(self) -> list[int]:
-        try:
-            return sorted(r[0] for r in self.spark.read.parquet(f"{self.root}/_versions").collect())
-        except Exception:
-            return []
+        self.table = VersionedTable(spark, root, PLAY_BY_PLAY_SCHEMA)
 
     def read(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(PLAY_BY_PLAY_SCHEMA).parquet(f"{self.root}/v{versions[-1]}")
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        merged = merge_revisions(self.read(), batch)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{nxt}")
-        self.spark.createDataFrame([(nxt,)], "version int").write.mode("append") \
-            .parquet(f"{self.root}/_versions")
-        return self.read()
+        return self.table.read()
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Merge a batch; a streaming batch already merged (same id) is skipped."""
+        last = self.table.last_batch()
+        if batch_id is not None and last is not None and batch_id <= last:
+            return self.read()
+        return self.table.commit(merge_revisions(self.read(), batch), batch_id)
 
 
 def upsert_play_revisions(spark: SparkSession, plays: DataFrame, root: str,

@@ -1,0 +1,47 @@
+"""A table kept as numbered Parquet versions, committed only once fully written.
+
+``commit`` writes version ``n + 1`` next to the older ones and then appends ``(n + 1,
+batch_id)`` to a small ``_versions`` table. Readers take the highest recorded version, so a
+commit that stops halfway leaves the previous version current, and a streaming batch that is
+replayed after a restart can be recognised by its batch id and skipped. Old versions are kept;
+nothing is deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _log(self) -> list[tuple[int, int | None]]:
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/_versions").collect()
+        except Exception:
+            return []
+        return sorted((r["version"], r["batch_id"]) for r in rows)
+
+    def version(self) -> int | None:
+        log = self._log()
+        return log[-1][0] if log else None
+
+    def last_batch(self) -> int | None:
+        ids = [b for _, b in self._log() if b is not None]
+        return max(ids) if ids else None
+
+    def read(self) -> DataFrame | None:
+        v = self.version()
+        if v is None:
+            return None
+        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
+        return reader.parquet(f"{self.root}/v{v}")
+
+    def commit(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+        v = (self.version() or 0) + 1
+        df.write.mode("overwrite").parquet(f"{self.root}/v{v}")
+        self.spark.createDataFrame([(v, batch_id)], "version int, batch_id long") \
+            .write.mode("append").parquet(f"{self.root}/_versions")
+        return self.read()
