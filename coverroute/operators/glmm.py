@@ -207,6 +207,26 @@ def _chol_logdet(A: np.ndarray) -> tuple[np.ndarray, float]:
     return L, 2.0 * float(np.sum(np.log(np.diag(L))))
 
 
+def _cholesky_ridged(G: np.ndarray, n_fixed: int) -> np.ndarray:
+    """Cholesky factor of ``G``; when the fixed-effect block is numerically singular (a level
+    whose rows are all successes or all failures drives its weights towards 0), add the
+    smallest ridge to that block, relative to its diagonal, that makes the factor exist."""
+    try:
+        return np.linalg.cholesky(G)
+    except np.linalg.LinAlgError:
+        if n_fixed == 0:
+            raise
+    scale = float(np.max(np.abs(np.diag(G)[:n_fixed]), initial=1.0))
+    for rel in (1e-12, 1e-10, 1e-8, 1e-6):
+        H = G.copy()
+        H[np.arange(n_fixed), np.arange(n_fixed)] += rel * scale
+        try:
+            return np.linalg.cholesky(H)
+        except np.linalg.LinAlgError:
+            continue
+    raise np.linalg.LinAlgError("fixed-effect block is singular")
+
+
 def _nelder_mead(f, x0: np.ndarray, step: float = 0.2, tol: float = 1e-10, max_iter: int = 400):
     """Minimise ``f`` by the Nelder-Mead simplex method (small dimensions only)."""
     n = len(x0)
@@ -324,7 +344,7 @@ def _surrogate(state: _GroupState, st: _Stats, corr_beta: np.ndarray | None,
         G[pf:, pf:] += np.eye(nr)
         rhs = lam * Mg
         rhs[:pf] -= 0.5 * cb
-        L = np.linalg.cholesky(G)
+        L = _cholesky_ridged(G, pf)
         sol = np.linalg.solve(L.T, np.linalg.solve(L, rhs))
         if nr:
             _, logdet = _chol_logdet(G[pf:, pf:])
@@ -397,7 +417,9 @@ def _vcov(state: _GroupState, st: _Stats) -> np.ndarray:
     lam = np.concatenate([np.ones(len(fa)), state.lam_levels()[ra]])
     G = lam[:, None] * st.M[np.ix_(idx, idx)] * lam[None, :]
     G[len(fa):, len(fa):] += np.eye(len(ra))
-    return np.linalg.inv(G)[:len(fa), :len(fa)]
+    L = _cholesky_ridged(G, len(fa))
+    Linv = np.linalg.solve(L, np.eye(len(G)))
+    return (Linv.T @ Linv)[:len(fa), :len(fa)]
 
 
 # --- the estimator ------------------------------------------------------------------------
