@@ -1,7 +1,8 @@
 """Current version of every play: the charting row with the latest ``ChartedAt`` wins.
 
-Merging is associative, commutative and idempotent (``max_by`` of whole rows per key), so the
-result does not depend on how rows were batched, in which order batches arrive, or whether a
+Merging is associative, commutative and idempotent (the greatest whole row per key, ordered by
+``ChartedAt`` first and then by every column, so rows charted at the same instant are broken the
+same way every time), so the result does not depend on how rows were batched, in which order batches arrive, or whether a
 batch is applied twice. The aggregation combines rows map-side, so even a key holding a large
 share of all rows costs one row per task in the shuffle.
 """
@@ -23,11 +24,14 @@ ORDER_COLUMN = "ChartedAt"
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """One row per non-null key: the row with the greatest ``order`` (ties: any of them)."""
+    """One row per non-null key: the row with the greatest ``order``; among rows sharing it,
+    the greatest by the remaining columns in column order (nulls lowest), so the choice does
+    not depend on row order or partitioning."""
     cols = df.columns
     keyed = df.filter(reduce(and_, [F.col(k).isNotNull() for k in keys]))
-    latest = keyed.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"))
+    row = F.struct(F.col(order).alias("_order"), *[F.col(c) for c in cols if c != order],
+                   F.col(order))
+    latest = keyed.groupBy(*keys).agg(F.max(row).alias("_row"))
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 

@@ -1,6 +1,4 @@
-WITH c AS (
-  SELECT * FROM play_by_play WHERE GameID IS NOT NULL AND EventID IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY GameID, EventID ORDER BY ChartedAt DESC) = 1)
+WITH c AS ({{_current_plays}})
 SELECT Season, count_if(Attempt = '1') AS attempts,
   count_if(Attempt = '1' AND Completion = '1') AS completions, count_if(Attempt = '0') AS sacks,
   CASE WHEN count_if(Attempt = '1') > 0
