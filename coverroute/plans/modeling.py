@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from coverroute.functions.columns import binary_log_loss, inverse_logit
 from coverroute.operators.glmm import INTERCEPT, MixedLogit, MixedLogitModel
-from coverroute.operators.metrics import log_loss_summary
+from coverroute.operators.metrics import log_loss_summary, with_rank
 from coverroute.operators.sampling import assign_split
 from coverroute.plans import reports
 from coverroute.plans.frames import (clean_routes, model_frame, play_min_season,
@@ -306,6 +306,36 @@ def scored_plays_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def coverage_model_coe_leaderboard(scored: DataFrame, min_n: int = 20) -> DataFrame:
+    """COE per coverage and target-route pair under both fitted models, side by side.
+
+    ``coe_base`` uses the base model's probability, ``coe_coverage`` the coverage model's,
+    which has its own random intercept per coverage; ``absorbed`` is their difference, the part
+    of a cell's COE that the coverage effect explains. Pairs with fewer than ``min_n`` rows
+    with a known outcome are left out; rank 1 is the highest ``coe_coverage``, ties by label.
+    """
+    rows = scored.filter(F.col("success").isNotNull())
+    agg = (rows.groupBy("CoverageScheme", "route_category")
+           .agg(F.count(F.lit(1)).alias("n"),
+                F.avg(F.col("success") - F.col("pred")).alias("coe_base"),
+                F.avg(F.col("success") - F.col("pred_coverage")).alias("coe_coverage"))
+           .filter(F.col("n") >= F.lit(min_n))
+           .withColumn("absorbed", F.col("coe_base") - F.col("coe_coverage")))
+    ranked = with_rank(agg, [F.col("coe_coverage").desc(), F.col("CoverageScheme").asc(),
+                                     F.col("route_category").asc()])
+    return ranked.select("CoverageScheme", "route_category", "n", "coe_base", "coe_coverage",
+                         "absorbed", F.col("rank").cast("int"))
+
+
+def coverage_model_coe_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
+    frame = _frame(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    scored, _, _ = scored_plays(frame)
+    path = f"{output_root(spark, 'coverage_model_coe_leaderboard')}/scored"
+    scored.write.mode("overwrite").parquet(path)
+    frame.unpersist()
+    return coverage_model_coe_leaderboard(spark.read.parquet(path))
+
+
 # --- weekly scoring with a stored model -----------------------------------------------------
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -75,3 +75,25 @@ def test_analysis_run_resumes_without_redoing_outputs(spark, small_dir, tmp_path
     second = {r["output"]: r["rows"] for r in runs.season_analysis_run(spark, small_dir, root).collect()}
     assert second == first
     assert spark.read.parquet(marker).inputFiles() == stamp
+
+
+def test_coverage_model_leaderboard_matches_pandas(spark, small_dir):
+    frame = model_frame(read_table(spark, small_dir, "play_by_play"),
+                        read_table(spark, small_dir, "skill_position_players"))
+    scored, _, _ = modeling.scored_plays(frame)
+    pdf = scored.select("CoverageScheme", "route_category", "success", "pred",
+                        "pred_coverage").toPandas()
+    got = modeling.coverage_model_coe_leaderboard(spark.createDataFrame(pdf), min_n=5).toPandas()
+    rows = pdf[pdf["success"].notna()].assign(
+        b=lambda d: d["success"] - d["pred"], c=lambda d: d["success"] - d["pred_coverage"])
+    want = rows.groupby(["CoverageScheme", "route_category"]).agg(
+        n=("b", "size"), coe_base=("b", "mean"), coe_coverage=("c", "mean")).reset_index()
+    want = want[want["n"] >= 5].sort_values(["coe_coverage", "CoverageScheme", "route_category"],
+                                            ascending=[False, True, True])
+    got = got.sort_values("rank")
+    assert list(got["rank"]) == list(range(1, len(want) + 1))
+    assert list(zip(got["CoverageScheme"], got["route_category"])) == \
+        list(zip(want["CoverageScheme"], want["route_category"]))
+    assert got["coe_base"].to_numpy() == pytest.approx(want["coe_base"].to_numpy(), abs=1e-12)
+    assert (got["coe_base"] - got["coe_coverage"]).to_numpy() == \
+        pytest.approx(got["absorbed"].to_numpy(), abs=1e-15)
