@@ -453,9 +453,23 @@ class MixedLogit:
             factors_g = factors + [self.group]
         else:
             factors_g = factors
+        # Rows collapse into covariate patterns first (one aggregation, combined map-side);
+        # the input is read once, and the level discovery and every pass read the persisted
+        # patterns.
+        keys = [F.col(c).cast("string").alias(c) if c in factors_g else F.col(c).cast("double").alias(c)
+                for c in cols if c != self.label]
+        raw = (data.groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(self.label).cast("long")).alias("_s"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            return self._fit_patterns(spark, raw, factors_g)
+        finally:
+            raw.unpersist()
+
+    def _fit_patterns(self, spark: SparkSession, raw: DataFrame, factors_g: list[str]):
         # Distinct levels of every factor in one job; the limit bounds what reaches the driver.
-        stacked = data.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v")) for c in factors_g
+        stacked = raw.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("f"), F.col(c).alias("v")) for c in factors_g
         ])).alias("fv")).select("fv.f", "fv.v").distinct()
         found = stacked.limit(self.max_levels + 1).collect()
         if len(found) > self.max_levels:
@@ -475,24 +489,17 @@ class MixedLogit:
 
         def index_of(c: str, values: list[str]) -> Column:
             mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-            return F.try_element_at(mapping, F.col(c).cast("string"))
+            return F.try_element_at(mapping, F.col(c))
 
         g_expr = index_of(self.group, groups) if self.group else F.lit(0)
-        encoded = data.select(
+        patterns = raw.select(
             g_expr.cast("int").alias("_g"),
-            *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(self.numeric)],
+            *[F.col(c).alias(f"_x{i}") for i, c in enumerate(self.numeric)],
             *[index_of(c, levels[c]).cast("int").alias(f"_c{i}") for i, c in enumerate(self.categorical)],
             *[index_of(c, levels[c]).cast("int").alias(f"_r{i}") for i, c in enumerate(self.random)],
-            F.col(self.label).cast("long").alias("_y"))
-        key_cols = [c for c in encoded.columns if c != "_y"]
-        patterns = (encoded.groupBy(*key_cols)
-                    .agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s"))
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            states = {i: _GroupState(layout) for i in range(len(groups))}
-            self._optimise(spark, patterns, layout, states)
-        finally:
-            patterns.unpersist()
+            "_n", "_s")
+        states = {i: _GroupState(layout) for i in range(len(groups))}
+        self._optimise(spark, patterns, layout, states)
         return MixedLogitModel.from_states(self, layout, groups, states)
 
     def _run_pass(self, patterns: DataFrame, layout: Layout, states: dict, active: list[int],
