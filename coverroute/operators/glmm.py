@@ -131,37 +131,47 @@ def _pass_function(layout_dims: tuple, params: dict, hinv: dict | None):
                 a = acc.setdefault(int(gv), {"M": np.zeros((D, D)), "Cr": np.zeros(D),
                                              "Cn": np.zeros(D), "Cc": np.zeros(D),
                                              "sc": np.zeros(_N_SCALARS)})
-                chunk = max(1, 2_000_000 // max(D, 1))
+                # Each row of C = [X Z] has K = 1 + numerics + factors non-zero entries, so
+                # the statistics are built from (position, value) pairs with bincount: work
+                # per row grows with K^2, not with the number of columns D^2.
+                K = 1 + n_num + n_cat + n_rnd
+                chunk = max(1, 4_000_000 // (K * K))
                 for start in range(0, len(sel), chunk):
                     rows = sel[start:start + chunk]
                     m = len(rows)
-                    C = np.zeros((m, D))
-                    C[:, 0] = 1.0
+                    pos = np.empty((m, K), dtype=np.int64)
+                    val = np.ones((m, K))
+                    pos[:, 0] = 0
                     for j in range(n_num):
-                        C[:, 1 + j] = num[j][rows]
-                    ar = np.arange(m)
+                        pos[:, 1 + j] = 1 + j
+                        val[:, 1 + j] = num[j][rows]
                     for j in range(n_cat):
-                        C[ar, cat_offsets[j] + cat[j][rows]] = 1.0
-                    rpos = [P + rnd_offsets[k] + rnd[k][rows] for k in range(n_rnd)]
+                        pos[:, 1 + n_num + j] = cat_offsets[j] + cat[j][rows]
                     for k in range(n_rnd):
-                        C[ar, rpos[k]] = 1.0
+                        pos[:, 1 + n_num + n_cat + k] = P + rnd_offsets[k] + rnd[k][rows]
                     n_t, s_t = trials[rows], succ[rows]
-                    eta = C @ gamma
+                    eta = np.sum(val * gamma[pos], axis=1)
                     mu = 0.5 * (1.0 + np.tanh(0.5 * eta))
                     w = n_t * mu * (1.0 - mu)
                     r = s_t - n_t * mu
-                    a["M"] += (C * w[:, None]).T @ C
-                    a["Cr"] += C.T @ r
-                    a["Cn"] += C.T @ n_t
+                    pair = (pos[:, :, None] * D + pos[:, None, :]).ravel()
+                    wv = val * w[:, None]
+                    a["M"] += np.bincount(pair, weights=(wv[:, :, None] * val[:, None, :]).ravel(),
+                                          minlength=D * D).reshape(D, D)
+                    flat = pos.ravel()
+                    a["Cr"] += np.bincount(flat, weights=(val * r[:, None]).ravel(), minlength=D)
+                    a["Cn"] += np.bincount(flat, weights=(val * n_t[:, None]).ravel(), minlength=D)
                     if hinv is not None and n_rnd:
                         H = hinv[int(gv)]
+                        rpos = pos[:, 1 + n_num + n_cat:]
                         h = np.zeros(m)
                         for k in range(n_rnd):
-                            lk = rpos[k] - P
+                            lk = rpos[:, k] - P
                             for k2 in range(n_rnd):
-                                l2 = rpos[k2] - P
+                                l2 = rpos[:, k2] - P
                                 h += lam[lk] * lam[l2] * H[lk, l2]
-                        a["Cc"] += C.T @ (h * w * (1.0 - 2.0 * mu))
+                        c = h * w * (1.0 - 2.0 * mu)
+                        a["Cc"] += np.bincount(flat, weights=(val * c[:, None]).ravel(), minlength=D)
                     ll = s_t * eta - n_t * np.logaddexp(0.0, eta)
                     ok = w > 1e-300
                     a["sc"] += np.array([ll.sum(), np.sum(r[ok] ** 2 / w[ok]), n_t.sum(),
