@@ -17,6 +17,7 @@ from coverroute.functions.taxonomy import (BLOCKING, MODEL_CATEGORIES, MODEL_DOU
 from coverroute.operators.cleaning import (collapse_levels, drop_incomplete, filter_not_in,
                                            replace_sentinel, with_indicator_flags)
 from coverroute.operators.reshape import pivot_counts, row_sum
+from coverroute.session import materialize
 from coverroute.sources.tables import PLAY_KEY
 
 CLEAN_ROUTE_COLUMNS = ["GameID", "EventID", "PlayerId", "OnFieldPosition", "Route", "Target",
@@ -121,8 +122,11 @@ def standin_pred(frame: DataFrame, category: str = "route_category",
                  outcome: str = "success", name: str = "pred") -> DataFrame:
     """Add a model-free prediction: the mean outcome of the row's route category.
 
-    The category table has one row per route category (seven), so it is broadcast.
+    The frame feeds both the rates and the join, so it is written once to the checkpoint
+    folder rather than computed twice. The category table has one row per route category
+    (seven, a fixed vocabulary), so it is broadcast.
     """
+    frame = materialize(frame)
     rates = frame.groupBy(category).agg(F.avg(outcome).alias(name))
     return frame.join(F.broadcast(rates), [category], "left")
 

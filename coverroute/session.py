@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "coverroute",
@@ -39,3 +39,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return it with its lineage cut.
+
+    Used where one intermediate feeds two branches of a plan (for example a frame joined with
+    an aggregate of itself): both branches then read the written rows instead of recomputing
+    the joins behind them, and a lost executor costs a re-read, not a recomputation.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_dir(df.sparkSession)}/lineage")
+    return df.checkpoint(eager=True)
