@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,13 +44,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return it with its lineage cut.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate feeds two branches of a plan (for example a frame joined with
     an aggregate of itself): both branches then read the written rows instead of recomputing
-    the joins behind them, and a lost executor costs a re-read, not a recomputation.
+    the joins behind them, the read is columnar with column pruning and size statistics, and a
+    lost executor costs a re-read, not a recomputation. Each call writes a new folder.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{checkpoint_dir(df.sparkSession)}/lineage")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
