@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverroute.llm import exact_copies, sharding
+from coverroute.llm import common_lines, exact_copies, mixing, secret_scan, sharding
+from coverroute.llm.rows import WORD
+from coverroute.llm.spans import listed
+from coverroute.session import materialize
 
 SHARDS = 40
 
@@ -36,3 +39,51 @@ def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     marked = exact_copies.mark_exact_copies(docs.withColumn(
         "text_sha256", F.sha2(exact_copies.normalised_text(F.col("text")), 256)))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all sources to weights 1, 2, 3, repeating in name order, over as many words as there
+    are; no source is taken more than three times over. Texts with few symbols go first."""
+    text = F.coalesce("text", F.lit(""))
+    symbols = F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,;:!?'-]")) / F.greatest(
+        F.length(text), F.lit(1))
+    docs = materialize(read_documents(spark, folder).select(
+        "doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
+        (1 - symbols).alias("quality")))
+    totals = {r["source"]: r["size"] for r in
+              docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    names = sorted((s for s in totals if s is not None)) + [None] * (None in totals)
+    weights = {s: 1 + i % 3 for i, s in enumerate(names)}
+    targets = mixing.capped_targets(totals, weights, sum(totals.values()), 3)
+    mixed = mixing.mix_sources(docs, targets, weight=F.col("quality"))
+    per_source = spark.createDataFrame([(s, totals[s], float(targets[s])) for s in names],
+                                       "of string, source_size long, target double")
+    return mixed.join(per_source, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def common_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and repetition counts of every document, and whether it is kept: it must have 50
+    words, not repeat itself, and not consist of lines that its source repeats everywhere."""
+    docs = read_documents(spark, folder).select("doc_id", "source", "text")
+    counted = docs.withColumn("counts", common_lines.text_counts(F.col("text")))
+    judged = common_lines.drop_common_lines(counted).select("doc_id", "counts.*", "lost_chars",
+                                                            "depleted")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.withColumn("base_failed", failed).withColumn(
+        "kept", ~F.col("base_failed") & ~F.col("depleted"))
+
+
+def secret_spans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts of the known forms, a digest of their places, and all
+    spans, those that only look random included."""
+    docs = secret_scan.scan_secrets(read_documents(spark, folder).select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return docs.select(
+        "doc_id", *[_count_kind("secrets", kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]],
+        F.sha2(listed(known, secret_scan.KINDS).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets"), secret_scan.KINDS).alias("spans"))
+
+
+def _count_kind(spans: str, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
