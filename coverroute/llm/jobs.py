@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverroute.llm import common_lines, exact_copies, mixing, secret_scan, sharding
+from coverroute.llm import (common_lines, exact_copies, jaccard_join, mixing, secret_scan,
+                            sharding)
 from coverroute.llm.rows import WORD
 from coverroute.llm.spans import listed
 from coverroute.session import materialize
@@ -87,3 +88,9 @@ def secret_spans_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count_kind(spans: str, kind: str):
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    groups = jaccard_join.similar_groups(read_documents(spark, folder).select("doc_id", "text"))
+    return groups.withColumnRenamed("id", "doc_id")
