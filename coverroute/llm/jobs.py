@@ -6,11 +6,13 @@ Every job takes (spark, folder), where the folder holds ``documents.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverroute.llm import (common_lines, exact_copies, jaccard_join, mixing, secret_scan,
-                            sharding)
+from coverroute.llm import (common_lines, exact_copies, jaccard_join, mixing, piece_codec,
+                            secret_scan, sharding)
 from coverroute.llm.rows import WORD
 from coverroute.llm.spans import listed
 from coverroute.session import materialize
@@ -94,3 +96,15 @@ def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     groups = jaccard_join.similar_groups(read_documents(spark, folder).select("doc_id", "text"))
     return groups.withColumnRenamed("id", "doc_id")
+
+
+def piece_model(folder: str | None = None) -> piece_codec.PieceModel:
+    """The SentencePiece model in the tokenizer folder, by default that of TOKENIZER_DIR."""
+    return piece_codec.PieceModel.load(
+        os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def piece_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    ids = piece_codec.encode_pieces(F.col("text"), piece_model())
+    return read_documents(spark, folder).select("doc_id", ids.alias("piece_ids"))
