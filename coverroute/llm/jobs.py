@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverroute.llm import (common_lines, exact_copies, jaccard_join, mixing, piece_codec,
-                            secret_scan, sharding)
+                            quality_model, secret_scan, sharding)
 from coverroute.llm.rows import WORD
 from coverroute.llm.spans import listed
 from coverroute.session import materialize
@@ -108,3 +108,9 @@ def piece_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document."""
     ids = piece_codec.encode_pieces(F.col("text"), piece_model())
     return read_documents(spark, folder).select("doc_id", ids.alias("piece_ids"))
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the corpus alone, and whether it is accepted."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return quality_model.classify_quality(docs).select("doc_id", "quality", "accepted")

@@ -65,17 +65,24 @@ def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return mix(sums * inverses[starts]), np.searchsorted(starts, ends)
 
 
-def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
-    """For each text its sorted distinct shingle hashes; null counts as empty."""
+def word_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts in slices of bounded size: their joined bytes, where each text ends, the hashes of
+    all words, and the number of words up to each text's end. Null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    odd = _powers(_BASE, 2 * size + 2)[1::2]
     at = 0
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-        words, counts = _word_hashes(data[offsets[at]:offsets[upto]],
-                                     offsets[at + 1:upto + 1] - offsets[at])
+        some, ends = data[offsets[at]:offsets[upto]], offsets[at + 1:upto + 1] - offsets[at]
+        yield some, ends, *_word_hashes(some, ends)
+        at = upto
+
+
+def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
+    """For each text its sorted distinct shingle hashes."""
+    odd = _powers(_BASE, 2 * size + 2)[1::2]
+    for _, _, words, counts in word_slices(texts):
         runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
         for k in range(size):
             runs += words[k:k + len(runs)] * odd[k]
@@ -90,4 +97,3 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
             else:
                 yield np.empty(0, np.uint64)
             begin = end
-        at = upto
