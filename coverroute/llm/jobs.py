@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverroute.llm import (common_lines, exact_copies, jaccard_join, mixing, piece_codec,
-                            quality_model, secret_scan, sharding)
+from coverroute.llm import (common_lines, exact_copies, jaccard_join, licences, mixing,
+                            personal_data, piece_codec, quality_model, secret_scan, sharding)
 from coverroute.llm.rows import WORD
 from coverroute.llm.spans import listed
 from coverroute.session import materialize
@@ -44,25 +44,38 @@ def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix all sources to weights 1, 2, 3, repeating in name order, over as many words as there
-    are; no source is taken more than three times over. Texts with few symbols go first."""
+def with_size_and_quality(docs: DataFrame) -> DataFrame:
+    """``size``, the words of the text, and ``quality``, its share of ordinary signs."""
     text = F.coalesce("text", F.lit(""))
-    symbols = F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,;:!?'-]")) / F.greatest(
-        F.length(text), F.lit(1))
-    docs = materialize(read_documents(spark, folder).select(
-        "doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        (1 - symbols).alias("quality")))
-    totals = {r["source"]: r["size"] for r in
-              docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    names = sorted((s for s in totals if s is not None)) + [None] * (None in totals)
+    symbols = F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,;:!?'-]"))
+    return docs.withColumns({
+        "size": F.regexp_count(text, F.lit(WORD)).cast("long"),
+        "quality": 1 - symbols / F.greatest(F.length(text), F.lit(1))})
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Every document with ``copies``, how often the mix takes it, and ``source_size`` and
+    ``target`` of its source, in words; ``docs`` has ``size`` and ``quality``.
+
+    All sources are mixed to weights 1, 2, 3, repeating in name order, over as many words as there
+    are; no source is taken more than three times over. Good documents tend to go first.
+    """
+    totals = {r[0]: r[1] for r in docs.groupBy("source").agg(F.sum("size")).collect()}
+    names = sorted(s for s in totals if s is not None) + [None] * (None in totals)
     weights = {s: 1 + i % 3 for i, s in enumerate(names)}
     targets = mixing.capped_targets(totals, weights, sum(totals.values()), 3)
     mixed = mixing.mix_sources(docs, targets, weight=F.col("quality"))
-    per_source = spark.createDataFrame([(s, totals[s], float(targets[s])) for s in names],
-                                       "of string, source_size long, target double")
-    return mixed.join(per_source, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    per_source = docs.sparkSession.createDataFrame(
+        [(s, totals[s], float(targets[s])) for s in names], "of string, source_size long, target double")
+    return mixed.join(per_source, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+
+def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    docs = with_size_and_quality(read_documents(spark, folder).select("doc_id", "source", "text"))
+    mixed = mix_documents(materialize(docs.drop("text")))
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def common_lines_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +127,38 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the corpus alone, and whether it is accepted."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     return quality_model.classify_quality(docs).select("doc_id", "quality", "accepted")
+
+
+def licence_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document: places of the plain phrases, and all labels, those found
+    from the wording of whole notices included."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_documents(spark, folder).select(
+        "doc_id", "text", licences.count_words(text).alias("n_words"),
+        licences.named_licences(text).alias("named"))
+    found = licences.scan_licences(docs)
+    starts = F.transform("named", lambda x: x["start"])
+
+    def word_at(start):
+        before = F.substring(text, F.lit(1), start.cast("int"))
+        return F.when(F.size("named") > 0, licences.count_words(before))
+
+    names = F.transform("named", lambda x: x["label"])
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        word_at(F.array_min(starts)).alias("first_word"), word_at(F.array_max(starts)).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(names)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(names, "licences")), ",").alias("labels"),
+        F.when(F.size("named") > 0, 1.0).otherwise(F.col("licence_score")).alias("score"))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the known forms, a digest of their places, and
+    all spans, those found from context included."""
+    docs = personal_data.find_personal_data(read_documents(spark, folder).select("doc_id", "text"))
+    kinds = personal_data.KINDS
+    known = F.filter("personal", lambda s: s["kind"] != "context")
+    return docs.select(
+        "doc_id", *[_count_kind("personal", kind).alias(f"n_{kind}") for kind in kinds[:4]],
+        F.sha2(listed(known, kinds, by_kind_first=True).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("personal"), kinds, by_kind_first=True).alias("spans"))
