@@ -52,6 +52,8 @@ from coverroute.functions.columns import inverse_logit
 log = logging.getLogger(__name__)
 
 INTERCEPT = "(Intercept)"
+#: A log-odds coefficient with a larger standard error has no finite estimate.
+UNBOUNDED_ERROR = 100.0
 
 
 @dataclass
@@ -292,6 +294,7 @@ class _GroupState:
         self.passes = 0
         self.phase = "pql"
         self.deviance = math.nan
+        self.mode_sd: np.ndarray | None = None    # of each random intercept, given the data
         self.vcov: np.ndarray | None = None
         self.stats: _Stats | None = None
 
@@ -450,6 +453,9 @@ class MixedLogit:
     max_levels: int = 2000
     max_passes: int = 60
     tol: float = 1e-6
+    #: Also done when a pass changes the deviance by less than this share: the estimate of a level
+    #: whose plays all ended the same way drifts forever, without any effect on the fit.
+    deviance_tol: float = 1e-9
 
     def _model_columns(self) -> list[str]:
         return [*self.numeric, *self.categorical, *self.random, self.label]
@@ -547,6 +553,7 @@ class MixedLogit:
                 s.stats = st
                 if first:
                     s.choose_active(st)
+                before = s.deviance
                 deviance, u, Hinv, Hinv_a, lam = _laplace_parts(s, st)
                 s.deviance = deviance
                 corr_b = corr_t = None
@@ -557,9 +564,10 @@ class MixedLogit:
                 step = max(float(np.max(np.abs(gamma - s.gamma), initial=0.0)),
                            float(np.max(np.abs(theta - s.theta), initial=0.0)))
                 s.gamma, s.theta = gamma, theta
-                if s.phase == "pql" and step < 1e-4 and not first:
+                change = abs(deviance - before) / (1 + abs(deviance))
+                if s.phase == "pql" and not first and (step < 1e-4 or change < 1e3 * self.deviance_tol):
                     s.phase = "laplace"
-                elif s.phase == "laplace" and step < self.tol:
+                elif s.phase == "laplace" and (step < self.tol or change < self.deviance_tol):
                     s.converged, s.status = True, "converged"
                 if not s.converged:
                     still.append(g)
@@ -573,7 +581,8 @@ class MixedLogit:
         for g in final:
             s, st = states[g], stats[g]
             s.stats = st
-            s.deviance = _laplace_parts(s, st)[0]
+            s.deviance, _, hinv, _, _ = _laplace_parts(s, st)
+            s.mode_sd = np.abs(s.lam_levels()) * np.sqrt(np.clip(np.diag(hinv), 0.0, None))
             s.vcov = _vcov(s, st)
             if not s.converged:
                 s.status = "max_passes"
@@ -590,7 +599,7 @@ class MixedLogitModel:
     layout: Layout
     groups: list[str]
     fixed: pd.DataFrame            # group, term, level, estimate, std_error
-    random: pd.DataFrame           # group, term, level, estimate
+    random: pd.DataFrame           # group, term, level, estimate, cond_sd
     sd: pd.DataFrame               # group, term, estimate, levels
     fit: pd.DataFrame              # group, status, passes, deviance, rows, trials, k
     extra: dict = field(default_factory=dict)
@@ -610,7 +619,7 @@ class MixedLogitModel:
                 fixed_rows.append((gname, term, level, float(s.gamma[j]), float(sej)))
             for i in ra:
                 term, level = rterms[i]
-                rnd_rows.append((gname, term, level, float(s.gamma[layout.P + i])))
+                rnd_rows.append((gname, term, level, float(s.gamma[layout.P + i]), float(s.mode_sd[i])))
             for k, c in enumerate(layout.random):
                 nlev = int(np.sum(s.rnd_active[layout.level_factor == k]))
                 sd_rows.append((gname, c, float(s.theta[k]), nlev))
@@ -622,7 +631,7 @@ class MixedLogitModel:
                              int(k_par)))
         return cls(est, layout, groups,
                    pd.DataFrame(fixed_rows, columns=["group", "term", "level", "estimate", "std_error"]),
-                   pd.DataFrame(rnd_rows, columns=["group", "term", "level", "estimate"]),
+                   pd.DataFrame(rnd_rows, columns=["group", "term", "level", "estimate", "cond_sd"]),
                    pd.DataFrame(sd_rows, columns=["group", "term", "estimate", "levels"]),
                    pd.DataFrame(fit_rows, columns=["group", "status", "passes", "deviance", "rows", "k"]),
                    {"known": known})
@@ -643,6 +652,25 @@ class MixedLogitModel:
         df = spark.createDataFrame(rows, schema)
         return df if with_group else df.drop("group")
 
+    def random_effects(self, spark: SparkSession) -> DataFrame:
+        """Random intercepts with ``cond_sd``, their standard deviation given the data, the fixed
+        coefficients and the variances."""
+        rows = [(r.group, r.term, r.level, float(r.estimate), float(r.cond_sd))
+                for r in self.random.itertuples(index=False)]
+        return spark.createDataFrame(
+            rows, "group string, term string, level string, estimate double, cond_sd double")
+
+    def fit_status(self, spark: SparkSession) -> DataFrame:
+        """One row per fitted group: convergence status, passes, deviance, rows, and the terms
+        that have no finite estimate (every play of the level ended the same way)."""
+        wide = self.fixed[self.fixed["std_error"] > UNBOUNDED_ERROR]
+        unbounded = {g: [f"{t}{lv or ''}" for t, lv in zip(part["term"], part["level"])]
+                     for g, part in wide.groupby("group")}
+        rows = [(r.group, r.status, int(r.passes), float(r.deviance), int(r.rows), unbounded.get(r.group, []))
+                for r in self.fit.itertuples(index=False)]
+        return spark.createDataFrame(rows, "group string, status string, passes int, deviance double, "
+                                     "rows long, unbounded_terms array<string>")
+
     @property
     def status(self) -> dict[str, str]:
         return dict(zip(self.fit["group"], self.fit["status"]))
@@ -728,8 +756,7 @@ class MixedLogitModel:
                  for r in self.fixed.itertuples(index=False)]
         spark.createDataFrame(fixed, "group string, term string, level string, estimate double, "
                               "std_error double").write.mode(mode).parquet(f"{path}/fixed")
-        rnd = [(r.group, r.term, r.level, float(r.estimate)) for r in self.random.itertuples(index=False)]
-        spark.createDataFrame(rnd, "group string, term string, level string, estimate double") \
+        self.random_effects(spark) \
             .write.mode(mode).parquet(f"{path}/random")
         sd = [(r.group, r.term, float(r.estimate), int(r.levels)) for r in self.sd.itertuples(index=False)]
         spark.createDataFrame(sd, "group string, term string, estimate double, levels bigint") \
@@ -742,6 +769,9 @@ class MixedLogitModel:
                 "fit": self.fit.to_dict(orient="records"), "known": self.extra["known"]}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode(mode).text(f"{path}/meta")
+        self.fit_status(spark).write.mode(mode).parquet(f"{path}/status")
+        # written last: a model without it was not saved completely
+        spark.createDataFrame([(len(self.groups),)], "groups long").write.mode(mode).parquet(f"{path}/complete")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MixedLogitModel":

@@ -7,15 +7,18 @@ rows; per-group windows partition aggregated tables, never raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverroute.functions.columns import indicator
 from coverroute.functions.taxonomy import (BLOCKING, MODEL_CATEGORIES, RUN_FAKE,
                                            SUPPORT_CATEGORIES, in_taxonomy, route_category)
-from coverroute.operators.metrics import with_rank
+from coverroute.operators.metrics import ranked_value, with_global_rank, with_rank
 from coverroute.operators.reshape import pivot_counts, row_sum
-from coverroute.operators.stability import trend_line
+from coverroute.operators.stability import SPLITS, trend_band, trend_line
 from coverroute.plans import reports
 from coverroute.plans.frames import (clean_routes, model_frame, model_frame_with,
                                      play_first_values, play_min_season, route_combinations,
@@ -70,7 +73,7 @@ def route_combination_success(combos: DataFrame, scored: DataFrame, min_n: int =
            .agg(F.count(F.lit(1)).alias("n"), F.avg("success").alias("completion_rate"),
                 F.avg(F.col("success") - F.col("pred")).alias("mean_coe"))
            .filter(F.col("n") >= min_n))
-    ranked = with_rank(agg, [F.col("mean_coe").desc(), F.col("combination").asc()])
+    ranked = with_rank(agg, [ranked_value("mean_coe").desc(), F.col("combination").asc()])
     return ranked.select("combination", "n", "completion_rate", "mean_coe",
                          F.col("rank").cast("int"))
 
@@ -115,7 +118,7 @@ def receiver_coe_leaderboard(scored: DataFrame, min_targets: int = 20) -> DataFr
            .agg(F.count(F.lit(1)).alias("targets"), F.sum("success").cast("long").alias("completions"),
                 F.avg(coe).alias("coe_per_target"), F.sum(coe).alias("coe_total"))
            .filter(F.col("targets") >= min_targets))
-    ranked = with_rank(agg, [F.col("coe_per_target").desc(), F.col("PlayerId").asc()])
+    ranked = with_global_rank(agg, [ranked_value("coe_per_target").desc(), F.col("PlayerId").asc()])
     return ranked.select("PlayerId", "targets", "completions", "coe_per_target", "coe_total",
                          F.col("rank").cast("int"))
 
@@ -148,7 +151,7 @@ def defense_coe_allowed(scored: DataFrame, min_n: int = 20) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n"),
                 F.avg(F.col("success") - F.col("pred")).alias("coe_allowed"))
            .filter(F.col("n") >= min_n))
-    ranked = with_rank(agg, [F.col("coe_allowed").asc(), F.col("CoverageScheme").asc()],
+    ranked = with_rank(agg, [ranked_value("coe_allowed").asc(), F.col("CoverageScheme").asc()],
                        ["DefensiveTeam"])
     return ranked.select("DefensiveTeam", "CoverageScheme", "n", "coe_allowed",
                          F.col("rank").cast("int"))
@@ -202,7 +205,7 @@ def epa_by_coverage_and_route(plays: DataFrame, players: DataFrame, min_n: int =
            .agg(F.count(F.lit(1)).alias("n"), F.avg("EPA").alias("mean_epa"),
                 F.stddev_samp("EPA").alias("sd_epa"))
            .filter(F.col("n") >= min_n))
-    ranked = with_rank(agg, [F.col("mean_epa").desc(), F.col("route_category").asc()],
+    ranked = with_rank(agg, [ranked_value("mean_epa").desc(), F.col("route_category").asc()],
                        ["CoverageScheme"])
     return ranked.select("CoverageScheme", "route_category", "n", "mean_epa", "sd_epa",
                          F.col("rank").cast("int"))
@@ -343,7 +346,7 @@ def top_players_by_points(points: DataFrame, games: DataFrame, top: int = 10) ->
            .groupBy("Season", "PlayerId")
            .agg(F.coalesce(F.sum("TotalPoints"), F.lit(0.0)).alias("total_points"),
                 F.countDistinct("GameID").alias("games")))
-    ranked = with_rank(agg, [F.col("total_points").desc(), F.col("PlayerId").asc()], ["Season"])
+    ranked = with_rank(agg, [ranked_value("total_points").desc(), F.col("PlayerId").asc()], ["Season"])
     return ranked.filter(F.col("rank") <= top).select(
         F.col("Season").cast("int"), "PlayerId", "total_points", "games", F.col("rank").cast("int"))
 
@@ -375,16 +378,22 @@ def points_per_target_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stability trend lines ---------------------------------------------------------------------
 
-def stability_trend_lines(combos: DataFrame, scored: DataFrame) -> DataFrame:
-    """Least-squares line and 95% band through each of the four stability comparisons."""
+def _each_comparison(combos: DataFrame, scored: DataFrame,
+                     describe: Callable[[DataFrame, str, str, Column], DataFrame]) -> DataFrame:
     from coverroute.plans.modeling import STABILITY_COMPARISONS, stability_tables
     tables = stability_tables(combos, scored)
-    out = None
-    for (_metric, split, name) in STABILITY_COMPARISONS:
-        x, y = ("odd_weeks", "even_weeks") if split == "odd_even" else ("early_weeks", "end_weeks")
-        line = trend_line(tables[name], x, y, F.lit(name))
-        out = line if out is None else out.unionByName(line)
-    return out
+    return reduce(DataFrame.unionByName, [
+        describe(tables[name], *SPLITS[split][2:], F.lit(name)) for _, split, name in STABILITY_COMPARISONS])
+
+
+def stability_trend_lines(combos: DataFrame, scored: DataFrame) -> DataFrame:
+    """Least-squares line and 95% band through each of the four stability comparisons."""
+    return _each_comparison(combos, scored, trend_line)
+
+
+def stability_trend_band(combos: DataFrame, scored: DataFrame) -> DataFrame:
+    """The trend line of each stability comparison at 80 places, with its 95% band along it."""
+    return _each_comparison(combos, scored, trend_band)
 
 
 def stability_trend_lines_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,4 +402,7 @@ def stability_trend_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return stability_trend_lines(route_combinations(clean_routes(players)), scored)
 
 
-__all__ = ["reports"]
+def stability_trend_band_job(spark: SparkSession, folder: str) -> DataFrame:
+    plays, players = _tables(spark, folder, "play_by_play", "skill_position_players")
+    scored = standin_pred(model_frame(plays, players))
+    return stability_trend_band(route_combinations(clean_routes(players)), scored)

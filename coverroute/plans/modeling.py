@@ -16,19 +16,18 @@ from __future__ import annotations
 import logging
 import math
 
-import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverroute.functions.columns import binary_log_loss, inverse_logit
-from coverroute.operators.glmm import INTERCEPT, MixedLogit, MixedLogitModel
-from coverroute.operators.metrics import log_loss_summary, with_rank
+from coverroute.operators.glmm import MixedLogit, MixedLogitModel
+from coverroute.operators.metrics import log_loss_summary, ranked_value, with_rank
 from coverroute.operators.sampling import assign_split
 from coverroute.plans import reports
 from coverroute.plans.frames import (clean_routes, model_frame, play_min_season,
                                      route_combinations, standin_pred)
-from coverroute.session import checkpoint_dir
+from coverroute.session import materialize, output_folder, read_if_written
 from coverroute.sources.tables import PLAY_KEY, read_table
 
 log = logging.getLogger(__name__)
@@ -49,11 +48,6 @@ def coverage_model(group: str | None = None) -> MixedLogit:
     return MixedLogit(COVERAGE_NUMERIC, CATEGORICAL, COVERAGE_RANDOM, label="success", group=group)
 
 
-def output_root(spark: SparkSession, name: str) -> str:
-    """Where a job of (spark, folder) writes: ``<checkpoint dir>/coverroute/<name>``."""
-    return f"{checkpoint_dir(spark)}/coverroute/{name}"
-
-
 def _frame(spark: SparkSession, folder: str) -> DataFrame:
     return model_frame(read_table(spark, folder, "play_by_play"),
                        read_table(spark, folder, "skill_position_players"))
@@ -82,7 +76,7 @@ def glmm_fit_coverage(frame: DataFrame) -> MixedLogitModel:
 def _fit_job(spark: SparkSession, folder: str, which: str, name: str) -> DataFrame:
     frame = _frame(spark, folder)
     model = glmm_fit(frame) if which == "base" else glmm_fit_coverage(frame)
-    root = output_root(spark, name)
+    root = output_folder(spark, name, folder)
     model.save(spark, f"{root}/model")
     log.info("%s: %s", name, model.status)
     return model.effects(spark)
@@ -103,16 +97,28 @@ def with_play_season(frame: DataFrame, plays: DataFrame) -> DataFrame:
     return frame.join(play_min_season(plays), PLAY_KEY, "left")
 
 
-def glmm_fit_per_season_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The base model fitted separately for every season, all seasons in the same passes."""
+def fit_per_season(spark: SparkSession, folder: str, name: str) -> MixedLogitModel:
+    """The base model fitted separately for every season, all seasons in the same passes; stored
+    with the convergence status of each season."""
     plays = read_table(spark, folder, "play_by_play")
     frame = with_play_season(model_frame(plays, read_table(spark, folder, "skill_position_players")), plays)
     model = base_model(group="Season").fit(fitted_rows(frame))
-    log.info("glmm_fit_per_season: %s", model.status)
-    model.save(spark, f"{output_root(spark, 'glmm_fit_per_season')}/model")
-    eff = model.effects(spark, with_group=True)
-    return eff.select(F.col("group").cast("int").alias("Season"), "effect", "term", "level",
-                      "estimate", "std_error")
+    log.info("%s: %s", name, model.status)
+    model.save(spark, f"{output_folder(spark, name, folder)}/model")
+    return model
+
+
+def glmm_fit_per_season_job(spark: SparkSession, folder: str) -> DataFrame:
+    effects = fit_per_season(spark, folder, "glmm_fit_per_season").effects(spark, with_group=True)
+    return effects.select(F.col("group").cast("int").alias("Season"), "effect", "term", "level",
+                          "estimate", "std_error")
+
+
+def route_effects_by_season_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Route, offence and defence effects of every season with their uncertainty."""
+    effects = fit_per_season(spark, folder, "route_effects_by_season").random_effects(spark)
+    return effects.select(F.col("group").cast("int").alias("Season"), F.col("term").alias("factor"),
+                          "level", F.col("estimate").alias("effect"), "cond_sd")
 
 
 # --- summary -----------------------------------------------------------------------------
@@ -166,7 +172,7 @@ def glmm_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     base = base_model().fit(frame)
     cov = coverage_model().fit(frame)
     out = glmm_summary(base, frame, "base").unionByName(glmm_summary(cov, frame, "coverage"))
-    path = f"{output_root(spark, 'glmm_summary')}/summary"
+    path = f"{output_folder(spark, 'glmm_summary', folder)}/summary"
     out.write.mode("overwrite").parquet(path)
     frame.unpersist()
     return spark.read.parquet(path)
@@ -204,13 +210,20 @@ def glmm_predict_new_levels_job(spark: SparkSession, folder: str) -> DataFrame:
     return glmm_predict_new_levels(frame, plays)
 
 
+def log_odds(name: str) -> Column:
+    """Log-odds of a probability column; infinite at 0 and 1."""
+    p = F.col(name)
+    return (F.when(p >= 1, F.lit(math.inf)).when(p <= 0, F.lit(-math.inf))
+            .otherwise(F.log(F.try_divide(p, 1 - p))))
+
+
 def logit_to_probability_job(spark: SparkSession, folder: str) -> DataFrame:
     """Log-odds of each model-frame row's route-category completion rate, and the inverse
     logit that turns them back into probabilities (a round trip over real rows)."""
     scored = standin_pred(_frame(spark, folder))
-    log_odds = F.log(F.col("pred") / (F.lit(1.0) - F.col("pred")))
     return scored.select("GameID", "EventID", "PlayerId", "route_category",
-                         log_odds.alias("log_odds"), inverse_logit(log_odds).alias("probability"))
+                         log_odds("pred").alias("log_odds"),
+                         inverse_logit(log_odds("pred")).alias("probability"))
 
 
 # --- evaluation --------------------------------------------------------------------------
@@ -224,7 +237,7 @@ def train_test_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Assign model-frame rows to training or testing by play key; both sides are written
     as tables."""
     split = train_test_split(_frame(spark, folder)).select("GameID", "EventID", "PlayerId", "is_train")
-    root = output_root(spark, "train_test_split")
+    root = output_folder(spark, "train_test_split", folder)
     split.write.mode("overwrite").parquet(f"{root}/assignment")
     assigned = spark.read.parquet(f"{root}/assignment")
     assigned.filter("is_train").drop("is_train").write.mode("overwrite").parquet(f"{root}/train")
@@ -283,7 +296,7 @@ def holdout_evaluation(frame: DataFrame, out: str | None = None) -> DataFrame:
 
 
 def holdout_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
-    return holdout_evaluation(_frame(spark, folder), output_root(spark, "holdout_evaluation"))
+    return holdout_evaluation(_frame(spark, folder), output_folder(spark, "holdout_evaluation", folder))
 
 
 def scored_plays(frame: DataFrame) -> tuple[DataFrame, MixedLogitModel, MixedLogitModel]:
@@ -300,7 +313,7 @@ def scored_plays(frame: DataFrame) -> tuple[DataFrame, MixedLogitModel, MixedLog
 def scored_plays_job(spark: SparkSession, folder: str) -> DataFrame:
     frame = _frame(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     scored, _, _ = scored_plays(frame)
-    path = f"{output_root(spark, 'scored_plays')}/scored"
+    path = f"{output_folder(spark, 'scored_plays', folder)}/scored"
     scored.write.mode("overwrite").parquet(path)
     frame.unpersist()
     return spark.read.parquet(path)
@@ -321,7 +334,7 @@ def coverage_model_coe_leaderboard(scored: DataFrame, min_n: int = 20) -> DataFr
                 F.avg(F.col("success") - F.col("pred_coverage")).alias("coe_coverage"))
            .filter(F.col("n") >= F.lit(min_n))
            .withColumn("absorbed", F.col("coe_base") - F.col("coe_coverage")))
-    ranked = with_rank(agg, [F.col("coe_coverage").desc(), F.col("CoverageScheme").asc(),
+    ranked = with_rank(agg, [ranked_value("coe_coverage").desc(), F.col("CoverageScheme").asc(),
                                      F.col("route_category").asc()])
     return ranked.select("CoverageScheme", "route_category", "n", "coe_base", "coe_coverage",
                          "absorbed", F.col("rank").cast("int"))
@@ -330,7 +343,7 @@ def coverage_model_coe_leaderboard(scored: DataFrame, min_n: int = 20) -> DataFr
 def coverage_model_coe_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     frame = _frame(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     scored, _, _ = scored_plays(frame)
-    path = f"{output_root(spark, 'coverage_model_coe_leaderboard')}/scored"
+    path = f"{output_folder(spark, 'coverage_model_coe_leaderboard', folder)}/scored"
     scored.write.mode("overwrite").parquet(path)
     frame.unpersist()
     return coverage_model_coe_leaderboard(spark.read.parquet(path))
@@ -338,12 +351,11 @@ def coverage_model_coe_leaderboard_job(spark: SparkSession, folder: str) -> Data
 
 # --- weekly scoring with a stored model -----------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+def stored_model(spark: SparkSession, path: str) -> MixedLogitModel | None:
+    """The model saved at ``path``; None if there is none or its save was cut short (its last
+    part is missing), so that it is fitted again."""
+    meta = read_if_written(spark, f"{path}/complete", "groups long")
+    return MixedLogitModel.load(spark, path) if meta is not None and not meta.isEmpty() else None
 
 
 def weekly_scoring_append(frame: DataFrame, plays: DataFrame, root: str,
@@ -359,16 +371,14 @@ def weekly_scoring_append(frame: DataFrame, plays: DataFrame, root: str,
     spark = frame.sparkSession
     model_path, out, done_path = f"{root}/model", f"{root}/scored", f"{root}/finished_weeks"
     seasoned = with_play_season(frame, plays)
-    if _exists(spark, f"{model_path}/fixed"):
-        model = MixedLogitModel.load(spark, model_path)
-    else:
+    model = stored_model(spark, model_path)
+    if model is None:
         model = base_model().fit(fitted_rows(seasoned.filter(F.col("Week").between(1, 9))))
         model.save(spark, model_path)
     late = seasoned.filter(F.col("Week") >= 10)
     weeks = sorted((r[0], r[1]) for r in late.select("Season", "Week").distinct().collect())
-    done = set()
-    if _exists(spark, done_path):
-        done = {(r[0], r[1]) for r in spark.read.parquet(done_path).collect()}
+    finished = read_if_written(spark, done_path, "Season int, Week int")
+    done = {(r[0], r[1]) for r in finished.collect()} if finished is not None else set()
     pending = [w for w in weeks if w not in done]
     step = batch_weeks or max(len(pending), 1)
     for i in range(0, len(pending), step):
@@ -392,7 +402,7 @@ def weekly_scoring_append(frame: DataFrame, plays: DataFrame, root: str,
 def weekly_scoring_append_job(spark: SparkSession, folder: str) -> DataFrame:
     plays = read_table(spark, folder, "play_by_play")
     frame = model_frame(plays, read_table(spark, folder, "skill_position_players"))
-    return weekly_scoring_append(frame, plays, output_root(spark, "weekly_scoring_append"))
+    return weekly_scoring_append(frame, plays, output_folder(spark, "weekly_scoring_append", folder))
 
 
 # --- end-to-end reports with the fitted model -------------------------------------------------
@@ -417,7 +427,7 @@ def target_route_coe_report(spark: SparkSession, folder: str, out: str) -> DataF
 
 
 def target_route_coe_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return target_route_coe_report(spark, folder, output_root(spark, "target_route_coe_report"))
+    return target_route_coe_report(spark, folder, output_folder(spark, "target_route_coe_report", folder))
 
 
 def supporting_route_credit_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -438,7 +448,7 @@ def supporting_route_credit_report(spark: SparkSession, folder: str, out: str) -
 
 def supporting_route_credit_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return supporting_route_credit_report(spark, folder,
-                                          output_root(spark, "supporting_route_credit_report"))
+                                          output_folder(spark, "supporting_route_credit_report", folder))
 
 
 STABILITY_COMPARISONS = [
@@ -450,14 +460,11 @@ STABILITY_COMPARISONS = [
 
 
 def stability_tables(combos: DataFrame, scored: DataFrame) -> dict[str, DataFrame]:
-    """The four paired-group tables for a scored model frame."""
-    out = {}
-    for metric, split, name in STABILITY_COMPARISONS:
-        if metric == "target":
-            out[name] = reports.stability_target(scored, split)
-        else:
-            out[name] = reports.stability_support(combos, scored, split)
-    return out
+    """The four paired-group tables for a scored model frame, from one aggregation per metric."""
+    sums = {"target": (materialize(reports.target_sums(scored)), reports.TARGET_KEYS),
+            "support": (materialize(reports.support_sums(combos, scored)), reports.SUPPORT_KEYS)}
+    return {name: reports.split_weeks(*sums[metric], split)
+            for metric, split, name in STABILITY_COMPARISONS}
 
 
 def metric_stability_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -486,11 +493,44 @@ def metric_stability_report(spark: SparkSession, folder: str, out: str) -> DataF
 
 
 def metric_stability_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metric_stability_report(spark, folder, output_root(spark, "metric_stability_report"))
+    return metric_stability_report(spark, folder, output_folder(spark, "metric_stability_report", folder))
+
+
+def _scored_by_base_model(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Route combinations, and the model frame with the base model's probability, both written."""
+    plays = read_table(spark, folder, "play_by_play")
+    players = read_table(spark, folder, "skill_position_players")
+    frame = materialize(with_play_season(model_frame(plays, players), plays))
+    scored, model = fitted_scored_frame(frame)
+    model.save(spark, f"{out}/model")
+    scored.write.mode("overwrite").parquet(f"{out}/scored_plays")
+    return route_combinations(clean_routes(players)), spark.read.parquet(f"{out}/scored_plays")
+
+
+def supporting_route_coe_by_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which supporting routes help against which coverage, with the fitted base model."""
+    out = output_folder(spark, "supporting_route_coe_by_coverage", folder)
+    result = reports.supporting_route_coe_by_coverage(*_scored_by_base_model(spark, folder, out))
+    result.write.mode("overwrite").parquet(f"{out}/result")
+    return spark.read.parquet(f"{out}/result")
+
+
+def season_stability_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether completions over expected repeat from one season to the next, for both metrics."""
+    out = output_folder(spark, "season_stability_report", folder)
+    combos, scored = _scored_by_base_model(spark, folder, out)
+    scored = scored.filter(F.col("success").isNotNull())
+    parts = []
+    for metric, sums, keys in (
+            ("target", reports.target_sums(scored, "Season"), reports.TARGET_KEYS),
+            ("support", reports.support_sums(combos, scored, "Season"), reports.SUPPORT_KEYS)):
+        sums.write.mode("overwrite").parquet(f"{out}/{metric}_groups")
+        parts.append(reports.season_stability(spark.read.parquet(f"{out}/{metric}_groups"), keys, metric))
+    parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(f"{out}/result")
+    return spark.read.parquet(f"{out}/result")
 
 
 __all__ = ["glmm_fit", "glmm_fit_coverage", "glmm_summary", "glmm_predict",
            "glmm_predict_new_levels", "holdout_evaluation", "scored_plays",
            "weekly_scoring_append", "target_route_coe_report", "supporting_route_credit_report",
-           "metric_stability_report", "baseline_log_loss", "train_test_split", "INTERCEPT",
-           "pd"]
+           "metric_stability_report", "baseline_log_loss", "train_test_split"]

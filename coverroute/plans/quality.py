@@ -13,7 +13,7 @@ from coverroute.operators.selection import lower_quantile_exact
 from coverroute.plans.frames import clean_routes
 from coverroute.operators.reshape import pivot_counts
 from coverroute.functions.taxonomy import SUPPORT_CATEGORIES
-from coverroute.session import checkpoint_dir
+from coverroute.session import output_folder
 from coverroute.sources.tables import PLACEHOLDER_PLAYER_ID, PLAY_KEY, read_table
 
 _NOT_BINNED_OK = (*TAXONOMY_ROUTES, BLOCKING, RUN_FAKE, PICK, "NULL")
@@ -21,7 +21,7 @@ _NOT_BINNED_OK = (*TAXONOMY_ROUTES, BLOCKING, RUN_FAKE, PICK, "NULL")
 
 def _checks(df: DataFrame, **values) -> DataFrame:
     """One aggregate row turned into (check, value) rows."""
-    agg = df.agg(*[v.cast("long").alias(k) for k, v in values.items()])
+    agg = df.agg(*[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in values.items()])
     pairs = [x for k in values for x in (F.lit(k), F.col(k))]
     return agg.select(F.stack(F.lit(len(values)), *pairs).alias("check", "value"))
 
@@ -76,11 +76,11 @@ def chart_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The defect counts, written with the load date."""
     report = chart_quality_report(read_table(spark, folder, "play_by_play"),
                                   read_table(spark, folder, "skill_position_players"))
-    path = f"{checkpoint_dir(spark)}/coverroute/chart_quality_report"
-    (report.withColumn("load_date", F.lit(dt.date.today().isoformat()))
+    path, today = output_folder(spark, "chart_quality_report", folder), dt.date.today().isoformat()
+    (report.withColumn("load_date", F.lit(today))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date").parquet(path))
-    return spark.read.parquet(path).filter(F.col("load_date") == dt.date.today().isoformat()) \
+    return spark.read.parquet(path).filter(F.col("load_date") == today) \
         .select("check", "value")
 
 

@@ -9,23 +9,24 @@ are fitted once, and a restart after the fit does not refit.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from coverroute.operators.glmm import MixedLogit, MixedLogitModel
 from coverroute.plans import reports
 from coverroute.plans.frames import clean_routes, model_frame, route_combinations
 from coverroute.plans.modeling import (STABILITY_COMPARISONS, base_model, coverage_model,
-                                       fitted_rows, holdout_evaluation, output_root)
+                                       fitted_rows, holdout_evaluation, stored_model)
+from coverroute.session import output_folder, read_if_written
 from coverroute.sources import loaders
 from coverroute.sources.tables import SCHEMAS, apply_schema
 
 log = logging.getLogger(__name__)
 
+MARKER_SCHEMA = "output string, rows long"
+
 
 class Run:
     """Bookkeeping of one run folder."""
@@ -40,11 +41,8 @@ class Run:
         return f"{self.root}/_complete/{name}"
 
     def is_complete(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.marker(name)).limit(1).collect()
-            return True
-        except Exception:
-            return False
+        marker = read_if_written(self.spark, self.marker(name), MARKER_SCHEMA)
+        return marker is not None and not marker.isEmpty()
 
     def step(self, name: str, build: Callable[[], DataFrame],
              partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -61,7 +59,7 @@ class Run:
 
     def mark(self, name: str) -> None:
         rows = self.spark.read.parquet(self.path(name)).count()
-        self.spark.createDataFrame([(name, rows)], "output string, rows long") \
+        self.spark.createDataFrame([(name, rows)], MARKER_SCHEMA) \
             .write.mode("overwrite").parquet(self.marker(name))
 
     def done(self) -> DataFrame:
@@ -94,17 +92,23 @@ def season_analysis_run(spark: SparkSession, raw_folder: str, run_root: str) ->
         run.path("_quarantine/player_total_points")))
     del games
 
-    routes = run.step("clean_routes", lambda: clean_routes(players))
+    # routes are cleaned as charted, rows of plays unknown to the play table included
+    charted = apply_schema(raw["skill_position_players"], SCHEMAS["skill_position_players"])
+    routes = run.step("clean_routes", lambda: clean_routes(charted))
     combos = run.step("route_combinations", lambda: route_combinations(routes))
     frame = run.step("model_frame", lambda: model_frame(plays, players))
 
+    def fitted(name: str, estimator: MixedLogit) -> MixedLogitModel:
+        """The model of this run: loaded if a stopped run already saved it."""
+        model = stored_model(spark, run.path(f"_models/{name}"))
+        if model is None:
+            model = estimator.fit(fitted_rows(frame))
+            model.save(spark, run.path(f"_models/{name}"))
+        return model
+
     def score() -> DataFrame:
-        data = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        base = base_model().fit(fitted_rows(data))
-        base.save(spark, run.path("_models/base"))
-        cov = coverage_model().fit(fitted_rows(data))
-        cov.save(spark, run.path("_models/coverage"))
-        return cov.transform(base.transform(data, "pred", new_levels="zero"), "pred_coverage",
+        base, cov = fitted("base", base_model()), fitted("coverage", coverage_model())
+        return cov.transform(base.transform(frame, "pred", new_levels="zero"), "pred_coverage",
                              new_levels="zero")
 
     scored = run.step("scored_plays", score)
@@ -123,10 +127,9 @@ def season_analysis_run(spark: SparkSession, raw_folder: str, run_root: str) ->
 
 
 def season_analysis_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """A run of a data set folder under ``<checkpoint dir>/coverroute/season_analysis_run``;
-    rerunning resumes it and skips finished outputs."""
-    tag = hashlib.md5(folder.rstrip("/").encode()).hexdigest()[:16]
-    return season_analysis_run(spark, folder, f"{output_root(spark, 'season_analysis_run')}/{tag}")
+    """A run of a data set in its own output folder; rerunning resumes it and skips finished
+    outputs."""
+    return season_analysis_run(spark, folder, output_folder(spark, "season_analysis_run", folder))
 
 
-__all__ = ["season_analysis_run", "Run", "F"]
+__all__ = ["season_analysis_run", "Run"]

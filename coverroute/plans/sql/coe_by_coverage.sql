@@ -8,5 +8,5 @@ g AS (
 SELECT CoverageScheme, route_category, mean_success_OE, n, sd_success_OE,
   mean_success_OE - sd_success_OE AS low, mean_success_OE + sd_success_OE AS high,
   row_number() OVER (PARTITION BY CoverageScheme
-                     ORDER BY mean_success_OE DESC NULLS LAST, route_category) AS rank
+                     ORDER BY round(mean_success_OE, 12) DESC NULLS LAST, route_category) AS rank
 FROM g

@@ -10,5 +10,5 @@ l AS (
     coalesce(CoverageScheme, 'NA') || ' : ' || coalesce(route_category, 'NA') AS combo
   FROM g)
 SELECT CoverageScheme, route_category, mean_success_OE, n, sd_success_OE, low, high, combo,
-  row_number() OVER (ORDER BY mean_success_OE DESC NULLS LAST, combo) AS rank
+  row_number() OVER (ORDER BY round(mean_success_OE, 12) DESC NULLS LAST, combo) AS rank
 FROM l

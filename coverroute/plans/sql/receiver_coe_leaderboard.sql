@@ -3,4 +3,4 @@ WITH g AS (
     avg(success - pred) AS coe_per_target, sum(success - pred) AS coe_total
   FROM ({{_scored}}) WHERE success IS NOT NULL AND PlayerId <> 4000000000
   GROUP BY PlayerId HAVING count(*) >= 20)
-SELECT *, row_number() OVER (ORDER BY coe_per_target DESC, PlayerId) AS rank FROM g
+SELECT *, row_number() OVER (ORDER BY round(coe_per_target, 12) DESC, PlayerId) AS rank FROM g

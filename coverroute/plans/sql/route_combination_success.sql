@@ -9,4 +9,4 @@ c AS (
 g AS (SELECT combination, count(*) AS n, avg(success) AS completion_rate,
         avg(success - pred) AS mean_coe
       FROM c GROUP BY combination HAVING count(*) >= 30)
-SELECT *, row_number() OVER (ORDER BY mean_coe DESC, combination) AS rank FROM g
+SELECT *, row_number() OVER (ORDER BY round(mean_coe, 12) DESC, combination) AS rank FROM g

@@ -13,5 +13,5 @@ l AS (
   WHERE p.target_route <> 'Other'),
 g AS (SELECT target_route, Supporting_Route, avg(share) AS success_OE FROM l GROUP BY 1, 2)
 SELECT target_route, Supporting_Route, success_OE,
-  row_number() OVER (PARTITION BY target_route ORDER BY success_OE DESC NULLS LAST, Supporting_Route) AS rank
+  row_number() OVER (PARTITION BY target_route ORDER BY round(success_OE, 12) DESC NULLS LAST, Supporting_Route) AS rank
 FROM g

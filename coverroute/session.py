@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,6 +45,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def output_folder(spark: SparkSession, name: str, data_folder: str) -> str:
+    """Where the job ``name`` keeps what it writes for one data set: every data set has a folder
+    of its own, so a run never touches the results of another."""
+    tag = hashlib.md5(data_folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/coverroute/{name}/{tag}"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there. A table that
+    exists but can't be read raises when it is read."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 

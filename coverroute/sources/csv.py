@@ -14,12 +14,14 @@ from coverroute.sources.tables import SCHEMAS, apply_schema
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NA",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Quoted fields may hold line breaks; each file is then read by one task.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
 
 
 def read_charting_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read CSV files of one charting table under ``path`` with its declared schema,
     matching columns by their header names."""
-    raw = spark.read.options(**CSV_OPTIONS, inferSchema="false", mode="FAILFAST").csv(path)
+    raw = spark.read.options(**READ_OPTIONS, inferSchema="false", mode="FAILFAST").csv(path)
     return apply_schema(raw, SCHEMAS[table])
 
 

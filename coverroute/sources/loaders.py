@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverroute.session import materialize, output_folder
 from coverroute.sources.tables import (GAME_INFO_SCHEMA, PLAY_BY_PLAY_SCHEMA, PLAY_KEY,
                                        PLAYER_TOTAL_POINTS_SCHEMA,
                                        SKILL_POSITION_PLAYERS_SCHEMA, apply_schema)
@@ -63,7 +64,9 @@ def load_play_by_play(raw: DataFrame, clean_path: str, quarantine_path: str) ->
         ("missing_key", _null("GameID", "EventID", "Season")),
         ("week_out_of_range", _week_outside()),
     ]))
-    return write_split(tagged, df.columns, clean_path, quarantine_path, ["Season", "Week"])
+    # one task per week writes its few files, however many tasks read
+    return write_split(tagged.repartition("Season", "Week"), df.columns, clean_path, quarantine_path,
+                       ["Season", "Week"])
 
 
 def load_skill_position_players(raw: DataFrame, plays: DataFrame, clean_path: str,
@@ -78,7 +81,7 @@ def load_skill_position_players(raw: DataFrame, plays: DataFrame, clean_path: st
         ("unknown_play", F.col("_known").isNull()),
         ("bad_flag", flag_bad("Target") | flag_bad("Reception")),
     ]))
-    return write_split(tagged, df.columns, clean_path, quarantine_path)
+    return write_split(materialize(tagged), df.columns, clean_path, quarantine_path)
 
 
 def load_game_info(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -127,9 +130,8 @@ def load_player_total_points(raw: DataFrame, clean_path: str, quarantine_path: s
 # --- jobs of (spark, folder): read the folder's raw Parquet table, write under the shared
 # checkpoint folder --------------------------------------------------------------------------
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from coverroute.session import checkpoint_dir
-    root = f"{checkpoint_dir(spark)}/coverroute/{name}"
+def _paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    root = output_folder(spark, name, folder)
     return f"{root}/clean", f"{root}/quarantine"
 
 
@@ -138,19 +140,19 @@ def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def load_play_by_play_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_play_by_play(_raw(spark, folder, "play_by_play"), *_paths(spark, "load_play_by_play"))
+    return load_play_by_play(_raw(spark, folder, "play_by_play"), *_paths(spark, "load_play_by_play", folder))
 
 
 def load_skill_position_players_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_skill_position_players(_raw(spark, folder, "skill_position_players"),
                                        apply_schema(_raw(spark, folder, "play_by_play"), PLAY_BY_PLAY_SCHEMA),
-                                       *_paths(spark, "load_skill_position_players"))
+                                       *_paths(spark, "load_skill_position_players", folder))
 
 
 def load_game_info_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_game_info(_raw(spark, folder, "game_info"), *_paths(spark, "load_game_info"))
+    return load_game_info(_raw(spark, folder, "game_info"), *_paths(spark, "load_game_info", folder))
 
 
 def load_player_total_points_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_player_total_points(_raw(spark, folder, "player_total_points"),
-                                    *_paths(spark, "load_player_total_points"))
+                                    *_paths(spark, "load_player_total_points", folder))

@@ -4,7 +4,8 @@
 batch_id)`` to a small ``_versions`` table. Readers take the highest recorded version, so a
 commit that stops halfway leaves the previous version current, and a streaming batch that is
 replayed after a restart can be recognised by its batch id and skipped. Old versions are kept;
-nothing is deleted.
+nothing is deleted. A version log that exists but can't be read raises: taking it for an empty
+table would overwrite committed versions.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from coverroute.session import read_if_written
+
+LOG_SCHEMA = "version int, batch_id long"
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def _log(self) -> list[tuple[int, int | None]]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_versions").collect()
-        except Exception:
-            return []
+        log = read_if_written(self.spark, f"{self.root}/_versions", LOG_SCHEMA)
+        rows = log.collect() if log is not None else []
         return sorted((r["version"], r["batch_id"]) for r in rows)
 
     def version(self) -> int | None:
@@ -42,6 +45,6 @@ class VersionedTable:
     def commit(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
         v = (self.version() or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v{v}")
-        self.spark.createDataFrame([(v, batch_id)], "version int, batch_id long") \
+        self.spark.createDataFrame([(v, batch_id)], LOG_SCHEMA) \
             .write.mode("append").parquet(f"{self.root}/_versions")
         return self.read()
