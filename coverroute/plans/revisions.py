@@ -9,18 +9,18 @@ share of all rows costs one row per task in the shuffle.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverroute.session import checkpoint_dir
-from coverroute.sources.versioned import VersionedTable
+from coverroute.session import output_folder
+from coverroute.sources.versioned import BUCKET, VersionedTable
 from coverroute.sources.tables import PLAY_BY_PLAY_SCHEMA, PLAY_KEY, apply_schema, read_table
 
 ORDER_COLUMN = "ChartedAt"
+BUCKETS = 16
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -51,7 +51,8 @@ def merge_revisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 class CurrentPlaysTable:
-    """The current-plays table under ``root``, one committed version per merge."""
+    """The current-plays table under ``root``, split into buckets of games. A merge reads and
+    rewrites only the buckets in which its batch has plays."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, root, PLAY_BY_PLAY_SCHEMA)
@@ -64,23 +65,35 @@ class CurrentPlaysTable:
         last = self.table.last_batch()
         if batch_id is not None and last is not None and batch_id <= last:
             return self.read()
-        return self.table.commit(merge_revisions(self.read(), batch), batch_id)
+        rows = batch.dropna(subset=PLAY_KEY)
+        bucket = F.pmod(F.xxhash64("GameID"), F.lit(BUCKETS)).cast("int").alias(BUCKET)
+        touched = sorted(r[0] for r in rows.select(bucket).distinct().collect())
+        merged = merge_revisions(self.table.read_buckets(touched), rows)
+        if not touched:
+            return self.table.read() if self.table.version() else merged
+        return self.table.commit_buckets(merged.select("*", bucket), touched, batch_id)
 
 
 def upsert_play_revisions(spark: SparkSession, plays: DataFrame, root: str,
                           batches: int = 1) -> DataFrame:
     """Merge charting rows into the current-plays table under ``root`` in ``batches`` slices
-    (by a hash of the play key and charting time), returning the table after the last merge."""
+    (in charting order), returning the table after the last merge. The table may already hold
+    rows, of this data set or of earlier ones."""
     table = CurrentPlaysTable(spark, root)
     if batches <= 1:
         return table.merge(plays)
-    slot = F.abs(F.xxhash64(*PLAY_KEY, ORDER_COLUMN)) % F.lit(batches)
+    time = F.unix_micros(ORDER_COLUMN)
+    first, last = plays.agg(F.min(time), F.max(time)).first()
+    slot = F.least(F.floor((time - F.lit(first)) * batches / F.lit(max((last or 0) - (first or 0), 1))),
+                   F.lit(batches - 1))
     out = None
     for i in range(batches):
-        out = table.merge(plays.filter(slot == F.lit(i)))
+        out = table.merge(plays.filter(F.coalesce(slot, F.lit(0)) == i))
     return out
 
 
 def upsert_play_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = f"{checkpoint_dir(spark)}/coverroute/upsert_play_revisions/{uuid.uuid4().hex}"
-    return upsert_play_revisions(spark, read_table(spark, folder, "play_by_play"), root)
+    """Merge the play table, in three batches by charting time, into the standing current-plays
+    table of the data set."""
+    return upsert_play_revisions(spark, read_table(spark, folder, "play_by_play"),
+                                 output_folder(spark, "upsert_play_revisions", folder), batches=3)

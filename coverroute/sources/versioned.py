@@ -1,50 +1,76 @@
 """A table kept as numbered Parquet versions, committed only once fully written.
 
-``commit`` writes version ``n + 1`` next to the older ones and then appends ``(n + 1,
-batch_id)`` to a small ``_versions`` table. Readers take the highest recorded version, so a
-commit that stops halfway leaves the previous version current, and a streaming batch that is
-replayed after a restart can be recognised by its batch id and skipped. Old versions are kept;
-nothing is deleted. A version log that exists but can't be read raises: taking it for an empty
-table would overwrite committed versions.
+``commit`` writes version ``n + 1`` next to the older ones and then appends it to a small
+``_versions`` table. Readers take what that table records, so a commit that stops halfway leaves the
+previous version current, and a streaming batch that is replayed after a restart can be recognised
+by its batch id and skipped. Old versions are kept; nothing is deleted. A version log that exists
+but can't be read raises: taking it for an empty table would overwrite committed versions.
+
+A table may be split into buckets by a key. A commit then writes only the buckets it changes, and
+each bucket is read from the last version that wrote it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from coverroute.session import read_if_written
 
-LOG_SCHEMA = "version int, batch_id long"
+LOG_SCHEMA = "version int, batch_id long, buckets array<int>"
+BUCKET = "_bucket"
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def _log(self) -> list[tuple[int, int | None]]:
+    def _log(self) -> list[tuple[int, int | None, list[int] | None]]:
         log = read_if_written(self.spark, f"{self.root}/_versions", LOG_SCHEMA)
         rows = log.collect() if log is not None else []
-        return sorted((r["version"], r["batch_id"]) for r in rows)
+        return sorted(((r["version"], r["batch_id"], r["buckets"]) for r in rows), key=lambda r: r[0])
 
     def version(self) -> int | None:
         log = self._log()
         return log[-1][0] if log else None
 
     def last_batch(self) -> int | None:
-        ids = [b for _, b in self._log() if b is not None]
+        ids = [b for _, b, _ in self._log() if b is not None]
         return max(ids) if ids else None
 
+    def _read(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
+        return reader.parquet(*paths)
+
     def read(self) -> DataFrame | None:
-        v = self.version()
-        if v is None:
+        """The current table; None before the first commit."""
+        log = self._log()
+        if not log:
             return None
-        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
-        return reader.parquet(f"{self.root}/v{v}")
+        if log[-1][2] is None:
+            return self._read(f"{self.root}/v{log[-1][0]}")
+        return self.read_buckets(range(1 + max((b for _, _, bs in log for b in bs), default=-1)))
+
+    def read_buckets(self, buckets: Iterable[int]) -> DataFrame | None:
+        """The current rows of some buckets of a bucketed table; None if they were never written."""
+        last = {b: version for version, _, written in self._log() for b in written}
+        paths = [f"{self.root}/v{last[b]}/{BUCKET}={b}" for b in buckets if b in last]
+        return self._read(*paths) if paths else None
 
     def commit(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Replace the whole table."""
+        return self._commit(df.write, batch_id, None)
+
+    def commit_buckets(self, df: DataFrame, buckets: list[int], batch_id: int | None = None) -> DataFrame:
+        """Replace the given buckets by ``df``, whose column ``_bucket`` names each row's bucket;
+        every bucket needs at least one row."""
+        return self._commit(df.repartition(BUCKET).write.partitionBy(BUCKET), batch_id, buckets)
+
+    def _commit(self, writer, batch_id: int | None, buckets: list[int] | None) -> DataFrame:
         v = (self.version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v{v}")
-        self.spark.createDataFrame([(v, batch_id)], LOG_SCHEMA) \
+        writer.mode("overwrite").parquet(f"{self.root}/v{v}")
+        self.spark.createDataFrame([(v, batch_id, buckets)], LOG_SCHEMA) \
             .write.mode("append").parquet(f"{self.root}/_versions")
         return self.read()

@@ -78,3 +78,15 @@ def test_versioned_table_reads_latest_commit(spark, tmp_path):
     t.commit(spark.createDataFrame([(2,), (3,)], "x int"), batch_id=5)
     assert sorted(r["x"] for r in t.read().collect()) == [2, 3]
     assert t.version() == 2 and t.last_batch() == 5
+
+
+def test_merge_rewrites_only_touched_buckets(spark, odd_dir, tmp_path):
+    plays = read_table(spark, odd_dir, "play_by_play").dropna(subset=PLAY_KEY)
+    table = CurrentPlaysTable(spark, str(tmp_path / "b"))
+    table.merge(plays)
+    one_game = plays.filter(F.col("GameID") == plays.first().GameID)
+    table.merge(one_game)
+    assert len(list((tmp_path / "b" / "v1").glob("_bucket=*"))) > 1
+    assert len(list((tmp_path / "b" / "v2").glob("_bucket=*"))) == 1
+    assert same_rows(table.read(), current_plays(plays))
+    assert table.merge(plays.limit(0)).count() == table.read().count()
