@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,16 @@ def phrase_pattern(*phrases: str) -> str:
     return f"(?i)(?<!{WORD_SIGN})(?:{some})(?!{WORD_SIGN})"
 
 
+def holds_phrase(text: Column, *phrases: str) -> Column:
+    """Whether a phrase stands in the text. The pattern, which is slow, is only tried on texts that
+    contain all words of a phrase somewhere."""
+
+    def may(lower: Column) -> Column:
+        return reduce(or_, [reduce(and_, [F.contains(lower, F.lit(w)) for w in p.split()]) for p in phrases])
+
+    return F.exists(F.array(F.lower(text)), may) & text.rlike(phrase_pattern(*phrases))
+
+
 def count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WORD_SIGN}+")).cast("long")
 
@@ -72,7 +84,7 @@ def named_licences(text: Column, phrases: Mapping[str, str] = PHRASES) -> Column
         return F.transform(find_all(text, phrase_pattern(phrase)), lambda m: F.struct(
             m["start"].alias("start"), F.lit(label).alias("label")))
 
-    return F.when(text.rlike(phrase_pattern(*phrases)), F.concat(
+    return F.when(holds_phrase(text, *phrases), F.concat(
         *[places(p, label) for p, label in phrases.items()])).otherwise(
         F.array().cast("array<struct<start:long,label:string>>"))
 
@@ -106,7 +118,7 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     hits = let(words, lambda ws: F.filter(
         F.transform(ws, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
         lambda x: F.array_contains(vocabulary, x["word"])))
-    suspects = docs.filter(text.rlike(phrase_pattern(*{key for _, _, key in NOTICES}))).select(
+    suspects = docs.filter(holds_phrase(text, *sorted({key for _, _, key in NOTICES}))).select(
         F.col(id_column).alias("id"), F.array(*[text.rlike(k) for k in keys]).alias("has_key"),
         F.inline(hits))
 
