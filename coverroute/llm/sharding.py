@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverroute.llm.rows import pack, unpack
+from coverroute.llm.spans import let
 from coverroute.session import materialize
 
 #: Standard deviations, and extra steps, around the mean beyond which a draw has no weight left
@@ -44,9 +45,10 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> C
     low = F.greatest(F.floor(mean - reach), drawn + marked - total, F.lit(0)).cast("long")
     high = F.least(F.ceil(mean + reach), drawn, marked).cast("long")
 
-    def weigh(limit: Column | None, first: Column, support: Column) -> Column:
+    def weigh(support: Column, limit: Column | None = None) -> Column:
         """Adds up relative weights over the support; with a limit, the value that reaches it."""
-        start = F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("sum"), first.alias("value"))
+        start = F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("sum"),
+                         support[0].alias("value"))
 
         def step(state: Column, x: Column) -> Column:
             ratio = (m - x) * (k - x) / ((x + 1.0) * F.greatest(n - m - k + x + 1.0, F.lit(1.0)))
@@ -58,9 +60,8 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> C
 
         return F.aggregate(support, start, step)
 
-    support = F.sequence(low, high)
-    limit = u * weigh(None, low, support)["sum"]
-    return weigh(limit, low, support)["value"]
+    return let(F.sequence(low, high), lambda support: let(
+        u * weigh(support)["sum"], lambda limit: weigh(support, limit)["value"]))
 
 
 def fill_half(quota: Column, size: Column, *keys: Column) -> Column:
@@ -73,9 +74,9 @@ def fill_half(quota: Column, size: Column, *keys: Column) -> Column:
     def step(state: Column, marked: Column) -> Column:
         x = hypergeometric(state["total"], marked, state["size"],
                            uniform(*keys, F.size(state["filled"])))
-        return F.transform(F.array(x), lambda x: F.struct(
+        return let(x, lambda x: F.struct(
             (state["total"] - marked).alias("total"), (state["size"] - x).alias("size"),
-            F.concat(state["filled"], F.array(x)).alias("filled")))[0]
+            F.concat(state["filled"], F.array(x)).alias("filled")))
 
     return F.aggregate(quota, start, step)["filled"]
 
