@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from coverroute.llm.rows import pack, unpack
 
 #: Bins per factor e of the key; a bin holds at most about 1 / (e * BINS) of a source.
-BINS = 4096
+BINS = 512
 SMALLEST_WEIGHT = 1e-3
 
 
