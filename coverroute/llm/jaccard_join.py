@@ -11,10 +11,10 @@ are merged and the long ones are merely probed for the candidates that the short
    other and are out after counting; the counting packs shingles into arrays.
 3. For the rest, the k - 1 longest lists of each set are set aside; linked sets still meet in one
    of the short lists that remain.
-4. Each short list compares its members with one of them, and members of one group need no
-   further comparison. This is repeated while it finds links, so a list of thousands of near
-   copies costs thousands of comparisons, not millions. Then all pairs that still stand in a
-   common list without being in one group are compared, so no link is lost.
+4. Each short list compares its members with a few of them, which joins most groups of near copies,
+   and members of one group need no further comparison. Then all pairs that still stand in a common
+   list without being in one group are compared, so no link is lost. Sizes and a summary of 512
+   parity bits rule out nearly all pairs that can't be linked before any set is looked at.
 5. A comparison looks up one whole set in the other by binary search.
 
 Defined cases: a null or empty text has no shingles and no links; repeated rows and rows with
@@ -28,9 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from coverroute.llm.components import connected_components
 from coverroute.llm.rows import pack, unpack
@@ -39,6 +38,10 @@ from coverroute.session import materialize
 
 #: Listed shingles counted in one task, about.
 SHINGLES_PER_BUCKET = 2_000_000
+#: Members of each list that all others are compared with first.
+HEADS = 4
+#: Size of the summary of a set that rules out most pairs without a look at the sets.
+PARITY_BITS = 512
 #: Stands for "several sets of this batch" where a set is expected.
 SEVERAL = 0
 
@@ -128,9 +131,12 @@ def _whole_sets(size: int):
                 sets = list(shingle_sets(batch["text"].slice(at, 500), size))
                 ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
                 values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
+                parity = [np.packbits(np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64),
+                                                  minlength=PARITY_BITS) % 2 == 1).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_key(s) for s in sets], pa.int64()), pa.array(np.diff(ends).astype(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], ["key", "n", "shingles"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
+                     pa.array(parity, pa.list_(pa.int64()))], ["key", "n", "shingles", "parity"])
     return run
 
 
@@ -166,10 +172,6 @@ def _short_lists(sets: DataFrame, percent: int) -> DataFrame:
             .filter(F.col("rank") > aside).select("shingle", "key", "n"))
 
 
-def _similar_size(percent: int) -> Column:
-    return (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-
-
 def _group_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(key, root): groups of linked sets."""
 
@@ -180,35 +182,42 @@ def _group_sets(sets: DataFrame, percent: int) -> DataFrame:
                  .select("a", "b", "set_a", "set_b"))
         return materialize(pairs.mapInArrow(_linked(percent), "a long, b long"))
 
-    lists = materialize(_short_lists(sets, percent).withColumn("root", F.col("key")))
-    links, round_ = None, 0
-    while True:
-        round_ += 1
-        one = F.struct("key", "n", "root")
-        heads = lists.groupBy("shingle").agg(
-            F.min_by(one, F.xxhash64("root", F.lit(round_))).alias("head"),
-            F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-        pairs = lists.join(heads, "shingle").select(
-            "key", "n", "root", F.col("head.key").alias("key_b"), F.col("head.n").alias("n_b"),
-            F.col("head.root").alias("root_b")).filter("root <> root_b").filter(_similar_size(percent))
-        found = compare(pairs)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        lists = _regroup(lists, links)
-    other = lists.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "root")])
-    rest = compare(lists.join(other, "shingle").filter("root < root_b").filter(_similar_size(percent)))
-    links = rest if links is None else links.unionByName(rest)
-    return connected_components(links)
+    lists = materialize(_short_lists(sets, percent).join(sets.select("key", "parity"), "key")
+                        .withColumn("root", F.col("key")))
+    one = F.struct("key", "n", "parity", "root")
+    heads = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[
+        F.min_by(one, F.xxhash64("key", F.lit(i))) for i in range(HEADS)])).alias("heads"))
+    heads = heads.select("shingle", F.inline("heads"))
+    links = compare(_apart(lists, heads, percent))
+    lists = _regroup(lists, links)
+    rest = compare(_apart(lists, lists, percent))
+    return connected_components(links.unionByName(rest))
+
+
+def _apart(lists: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs that meet in a list, are not known to be in one group, and may be linked by their
+    sizes and parity bits. Every shingle that only one set has flips one parity bit, so the bits
+    that differ never outnumber the shingles that differ."""
+    other = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "parity", "root")])
+    differ = sum((F.bit_count(F.get("parity", i).bitwiseXOR(F.get("parity_b", i))) for i in range(PARITY_BITS // 64)),
+                 F.lit(0))
+    size = F.col("n") + F.col("n_b")
+    return lists.join(other, "shingle").filter(
+        (F.col("root") != F.col("root_b"))
+        & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+        & ((100 + percent) * differ <= (100 - percent) * size))
 
 
 def _regroup(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """The lists with new groups, without those whose members are all in one group."""
-    groups = connected_components(links)
-    lists = lists.drop("root").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "root", F.coalesce("root", "key"))
-    open_ = lists.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-    return materialize(lists.join(open_.filter("least < most").select("shingle"), "shingle"))
+    """Linked groups get one root. Lists whose members all have one root are done with and left
+    out."""
+    roots = lists.select("key", "root").distinct()
+    ends = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
+    merged = connected_components(ends.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moved = lists.join(merged.toDF("root", "to"), "root", "left").select(
+        "shingle", "key", "n", "parity", F.coalesce("to", "root").alias("root"))
+    still_open = moved.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    return materialize(moved.join(still_open.filter("least < most").select("shingle"), "shingle"))
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -231,7 +240,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     active = materialize(nodes.join(counted, "key").filter(F.col("shared") >= least).select("id", "key"))
     sets = materialize(
         texts.join(active.select("id"), "id", "left_semi").select("text")
-        .mapInArrow(_whole_sets(size), "key long, n long, shingles array<long>")
+        .mapInArrow(_whole_sets(size), "key long, n long, shingles array<long>, parity array<long>")
         .join(active.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
     groups = materialize(_group_sets(sets, percent))
