@@ -186,6 +186,7 @@ def learn_quality(docs: DataFrame, text_column: str = "text", sample_size: int =
     voted = materialize(docs.select(F.xxhash64(text).alias("content"), votes(text).alias("votes")))
     patterns = {r[0]: r[1] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** len(RULES)
     good = estimate_labels(patterns)
+    with_words = sum(n for k, n in patterns.items() if k >= 0)
     x, labels, weights = [], [], []
     for side in (True, False):
         chosen = [k for k, p in good.items() if k in patterns and k >= 0 and (p >= 0.5) == side]
@@ -201,7 +202,8 @@ def learn_quality(docs: DataFrame, text_column: str = "text", sample_size: int =
         copies = np.array([r.copies for r in rows], float)
         x += [np.frombuffer(r.x, np.float32) for r in rows]
         labels += [good[r.votes] for r in rows]
-        weights += (copies * min(total, 2 * sample_size) / copies.sum() / 2).tolist()
+        # The weights add up to the same at any table size, so the ridge acts alike on all of them.
+        weights += (copies / copies.sum() * total / with_words * 2 * sample_size).tolist()
     return fit_linear(np.array(x), np.array(labels), np.array(weights))
 
 

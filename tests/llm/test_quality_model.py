@@ -28,6 +28,20 @@ def test_junk_is_found_without_labels(spark):
     assert sum(r.good and not r.accepted for r in got) <= 5
 
 
+def test_verdicts_do_not_depend_on_table_size(spark):
+    rng = random.Random(5)
+    data = []
+    for i in range(300):
+        words = texts.prose(i, 60).split()
+        marked = rng.choice([0, 0, 0, 0, 5, 10, 20, 40])  # from clean to mostly marked up
+        data.append((i, " ".join(w + "##" * (k < marked) for k, w in enumerate(words))))
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    many = docs.crossJoin(spark.range(20).select("id")).drop("id")
+    once, often = ({r.doc_id: r for r in classify_quality(d, sample_size=100).collect()} for d in (docs, many))
+    assert {i: r.accepted for i, r in once.items()} == {i: r.accepted for i, r in often.items()}
+    assert max(abs(once[i].quality - often[i].quality) for i in once) < 0.01
+
+
 def test_odd_rows_have_a_verdict(spark, tmp_path):
     data = texts.rows()
     got = texts.by_id(jobs.quality_job(spark, texts.write(spark, tmp_path, data)))
