@@ -32,6 +32,9 @@ REJECT, ACCEPT, ABSTAIN = 0, 1, 2
 #: Hashed features of a text.
 FEATURES = 1024
 
+#: Words over which the variety of a text is measured at a time, as it falls with length.
+WINDOW = 200
+
 #: For each heuristic: votes "accept" in the first range of its signal, "reject" in the second.
 RULES = {
     "symbols": ((0.0, 0.05), (0.3, np.inf)),  # signs of markup and tables per word
@@ -39,7 +42,7 @@ RULES = {
     "exclamations": ((0.0, 0.1), (0.4, np.inf)),  # per word
     "capitals": ((0.0, 0.2), (0.6, 1.0)),  # share of ASCII letters
     "echoes": ((0.0, 0.05), (0.2, 1.0)),  # share of words equal to the one before
-    "variety": ((0.3, 1.0), (0.0, 0.15)),  # distinct words per word, for up to 200 words
+    "variety": ((0.3, 1.0), (0.0, 0.15)),  # distinct words per word, mean of all windows
     "sentences": ((0.03, 0.4), (0.0, 0.01)),  # full stops and commas per word
 }
 
@@ -64,6 +67,28 @@ def _per_text(flags: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.r_[0, sums]).astype(float)
 
 
+def _variety(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and minimum per text of the distinct words per word in consecutive windows. The last
+    window of a longer text reaches back to be a full one."""
+    begins = np.r_[0, counts[:-1]]
+    n = counts - begins
+    windows = np.maximum(-(-n // WINDOW), 1)
+    first = np.cumsum(windows) - windows
+    text = np.repeat(np.arange(len(n)), windows)
+    start = begins[text] + np.minimum((np.arange(len(text)) - first[text]) * WINDOW,
+                                      np.maximum(n[text] - WINDOW, 0))
+    size = np.minimum(n[text], WINDOW)
+    window = np.repeat(np.arange(len(text)), size)
+    at = np.arange(len(window)) + (start - np.cumsum(size) + size)[window]
+    # Sorted by window in the high bits and word hash in the low ones, equal words are neighbours.
+    bits = np.uint64(len(text).bit_length())
+    keys = np.sort((window.astype(np.uint64) << (np.uint64(64) - bits)) | (words[at] >> bits))
+    new = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
+    distinct = np.bincount(window[new], minlength=len(text))
+    share = distinct / np.maximum(size, 1)
+    return np.add.reduceat(share, first) / windows, np.minimum.reduceat(share, first)
+
+
 def _signals(data, ends, words, counts) -> dict[str, np.ndarray]:
     """The signal of each heuristic, and the number of words, for a slice of texts."""
     n = np.diff(np.r_[0, counts]).astype(float)
@@ -73,8 +98,7 @@ def _signals(data, ends, words, counts) -> dict[str, np.ndarray]:
     echo = np.r_[False, words[1:] == words[:-1]][:len(words)]
     begins = np.r_[0, counts[:-1]]
     echo[begins[begins < len(words)]] = False
-    variety = [len(np.unique(words[a:min(b, a + 200)])) / max(min(b - a, 200), 1)
-               for a, b in zip(begins.tolist(), counts.tolist())]
+    variety, least_variety = _variety(words, counts)
     return {
         "words": n,
         "symbols": _per_text(np.isin(data, np.frombuffer(b"#*$%&|<>{}~^", np.uint8)), ends) / per_word,
@@ -82,7 +106,8 @@ def _signals(data, ends, words, counts) -> dict[str, np.ndarray]:
         "exclamations": _per_text(data == ord("!"), ends) / per_word,
         "capitals": upper / np.maximum(upper + lower, 1),
         "echoes": _per_text(echo, counts) / per_word,
-        "variety": np.array(variety),
+        "variety": variety,
+        "least_variety": least_variety,
         "sentences": _per_text((data == ord(".")) | (data == ord(",")), ends) / per_word,
     }
 
@@ -112,7 +137,7 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
         x = np.bincount(text * FEATURES + slot, minlength=len(ends) * FEATURES).reshape(-1, FEATURES)
         x = np.sqrt(x / np.maximum(x.sum(axis=1, keepdims=True), 1))
         signals = _signals(*part)
-        for i, name in enumerate(("echoes", "variety", "words")):
+        for i, name in enumerate(("echoes", "variety", "words", "least_variety")):
             level = np.floor(10 * signals[name] if name != "words" else np.log2(signals[name] + 1))
             slot = mix((level + 100 * (i + 1) + (1 << 30)).astype(np.uint64)) % np.uint64(FEATURES)
             x[np.arange(len(x)), slot.astype(np.int64)] += 1

@@ -1,7 +1,9 @@
 import random
 
+import pyarrow as pa
+
 from coverroute.llm import jobs
-from coverroute.llm.quality_model import classify_quality
+from coverroute.llm.quality_model import ACCEPT, REJECT, RULES, classify_quality, vote_patterns
 from tests.llm import texts
 
 
@@ -42,6 +44,15 @@ def test_verdicts_do_not_depend_on_table_size(spark):
     assert max(abs(once[i].quality - often[i].quality) for i in once) < 0.01
 
 
+def test_variety_is_judged_over_the_whole_text():
+    varied = " ".join(f"word{i}" for i in range(300))
+    cycle = "one short phrase again and "
+    data = [varied + " " + cycle * 1000, cycle * 50 + varied * 20, varied, cycle * 60, "", "one two", cycle * 41]
+    place = len(RULES) - 1 - list(RULES).index("variety")
+    votes = [int(p) // 3 ** place % 3 for p in vote_patterns(pa.array(data)) if p >= 0]
+    assert votes == [REJECT, ACCEPT, ACCEPT, REJECT, ACCEPT, REJECT]
+
+
 def test_odd_rows_have_a_verdict(spark, tmp_path):
     data = texts.rows()
     got = texts.by_id(jobs.quality_job(spark, texts.write(spark, tmp_path, data)))
