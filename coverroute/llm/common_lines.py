@@ -1,9 +1,11 @@
 """Quality rules on lines: text that many documents of a host repeat is boilerplate.
 
 Lines are normalised (case and white space) and hashed together with their host. A line found in
-more distinct documents of the host than the limit is removed everywhere on that host, and a
-document that loses too much of its text is rejected. Copies of one document count once, so a
-page that was crawled often does not turn its own text into boilerplate.
+more than a share of the host's distinct documents is removed everywhere on that host, and a
+document that loses too much of its text is rejected. As the limit is a share, it means the same on
+small and large hosts; a few documents are too little evidence, so there is a least number as well.
+Copies of one document count once, so a page that was crawled often does not turn its own text into
+boilerplate.
 
 Counts combine on the map side and rows are joined on the hashed line, so a line that a third of
 all documents share is counted and removed in parallel.
@@ -23,28 +25,38 @@ from coverroute.llm.spans import let
 from coverroute.session import materialize
 
 
+def host_name(host: Column) -> Column:
+    return F.coalesce(host, F.lit("\0"))
+
+
 def line_key(host: Column, line: Column) -> Column:
     """Hash of a normalised line on its host; null for a blank line."""
     plain = F.trim(F.regexp_replace(F.lower(line), SPACE, " "))
-    return F.when(plain != "", F.xxhash64(F.coalesce(host, F.lit("\0")), plain))
+    return F.when(plain != "", F.xxhash64(host_name(host), plain))
 
 
 def drop_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      host_column: str = "source", max_documents: int = 100,
-                      max_lost: float = 0.8) -> DataFrame:
+                      host_column: str = "source", max_documents: int = 10,
+                      max_share: float = 0.05, max_lost: float = 0.8) -> DataFrame:
     """Every row with its text freed of common lines, ``lost_chars`` (characters of the lines
-    removed) and ``depleted`` (more than the share ``max_lost`` of all characters is gone)."""
+    removed) and ``depleted`` (more than the share ``max_lost`` of all characters is gone).
+
+    A line is common if it stands in more than ``max_documents`` distinct documents of its host and
+    in more than the share ``max_share`` of them.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
     host = F.col(host_column)
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
         line_key(host, line).alias("line"), F.length(line).cast("long").alias("chars")))
     found = materialize(
         docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("content"),
-                    F.explode(lines).alias("x"))
-        .select("id", "content", "x.*").filter("line is not null")
-        .groupBy("id", "content", "line").agg(F.sum("chars").alias("chars")))
-    common = (found.groupBy("line").agg(F.countDistinct("content").alias("documents"))
-              .filter(F.col("documents") > max_documents).select("line"))
+                    F.xxhash64(host_name(host)).alias("host"), F.explode(lines).alias("x"))
+        .select("id", "content", "host", "x.*").filter("line is not null")
+        .groupBy("id", "content", "host", "line").agg(F.sum("chars").alias("chars")))
+    hosts = found.groupBy("host").agg(F.countDistinct("content").alias("host_documents"))
+    common = (found.groupBy("host", "line").agg(F.countDistinct("content").alias("documents"))
+              .filter(F.col("documents") > max_documents).join(hosts, "host")
+              .filter(F.col("documents") > max_share * F.col("host_documents")).select("line"))
     lost = (found.join(common, "line").groupBy("id")
             .agg(F.collect_set("line").alias("common"), F.sum("chars").alias("lost_chars")))
 

@@ -39,3 +39,13 @@ def test_common_lines_go_per_host_and_depleted_documents_are_marked(spark):
     assert got[11].text == banner and got[12].text is None and got[13].text == ""
     assert got[20].text == "one crawled page" and len(got) == len(data)
     assert drop_common_lines(docs.limit(0)).count() == 0
+
+
+def test_the_limit_grows_with_the_host(spark):
+    for size in (60, 4000):
+        data = [(i, "\n".join([f"text number {i}", "subscribe to our letter" if i % 5 == 0 else "",
+                               "see below" if i % 30 == 0 else ""])) for i in range(size)]
+        docs = spark.createDataFrame(data, "doc_id long, text string").selectExpr("*", "'a' as source")
+        left = "\n".join(r.text for r in drop_common_lines(docs).collect())
+        assert "subscribe" not in left, size
+        assert left.count("see below") == len(range(0, size, 30)), size
