@@ -2,8 +2,8 @@
 
 The index holds, for every word of some well-known notices, at which places of which notice it
 stands. How rare a word is gets counted over all documents. For each document that may hold a
-notice, the rarest licence words it contains are looked up; words of one notice that stand at the
-same distances as in the notice vote for the same starting point, weighted by rarity. A notice with
+notice, all licence words it contains are looked up; words of one notice that stand at the same
+distances as in the notice vote for the same starting point, weighted by rarity. A notice with
 enough votes is reported if the document also contains its mandatory key phrase.
 
 Only documents with some key phrase are looked at word by word; no other can be reported.
@@ -106,7 +106,7 @@ def word_index(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  rarest: int = 32, least_score: float = 0.7) -> DataFrame:
+                  least_score: float = 0.7) -> DataFrame:
     """Every row with ``licences`` (distinct sorted labels) and ``licence_score``, the largest
     share of a notice's weight that was found in place (0 to 1)."""
     index = materialize(word_index(docs, text_column))
@@ -124,13 +124,7 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     weights = index.groupBy("notice").agg(F.sum("rarity").alias("weight"))
     labels = F.array(*[F.lit(label) for label, *_ in NOTICES])
-    rare = (suspects.join(index.groupBy("word").agg(F.max("rarity").alias("rarity")), "word")
-            .groupBy("id").agg(F.collect_set(F.struct("rarity", "word")).alias("words"))
-            .select("id", F.explode(F.slice(F.sort_array("words", asc=False), 1, rarest)).alias("x"))
-            .select("id", "x.word"))
-    votes = (suspects.join(rare.withColumnRenamed("id", "of"),
-                           F.col("id").eqNullSafe(F.col("of")) & (suspects["word"] == rare["word"]), "left_semi")
-             .join(index, "word").filter(F.get("has_key", "notice"))
+    votes = (suspects.join(index, "word").filter(F.get("has_key", "notice"))
              .groupBy("id", "notice", (F.col("at") - F.col("place")).alias("start"))
              .agg(F.sum("rarity").alias("found")))
     found = (votes.join(weights, "notice").withColumn("score", F.least(F.lit(1.0), F.col("found") / F.col("weight")))

@@ -1,7 +1,7 @@
 import re
 
 from coverroute.llm import jobs
-from coverroute.llm.licences import PHRASES, scan_licences
+from coverroute.llm.licences import NOTICES, PHRASES, scan_licences
 from tests.llm import texts
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -40,3 +40,11 @@ def test_notices_are_found_by_their_wording(spark):
     found = {r.doc_id: r.licences for r in scan_licences(docs).collect()}
     assert found == {i: labels for i, (_, labels) in notices.items()}
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_every_notice_of_a_long_list_is_found(spark):
+    everything = "\n\n".join(f"{text}.\n{texts.prose(i, 30)}" for i, (_, text, _) in enumerate(NOTICES))
+    docs = spark.createDataFrame([(1, everything), (2, texts.prose(50, 80))], "doc_id long, text string")
+    found = {r.doc_id: (r.licences, r.licence_score) for r in scan_licences(docs).collect()}
+    assert found[1][0] == sorted({label for label, *_ in NOTICES}) and found[1][1] > 0.999
+    assert found[2] == ([], 0)
