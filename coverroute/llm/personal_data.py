@@ -1,7 +1,8 @@
 """Finding personal data: known forms, and identifiers that stand where known ones stand.
 
 Mail addresses, IP addresses, payment card and phone numbers are recognised by form. They are also
-the seeds of a bootstrap. The words before a seed are a lexical pattern ("write to _"). Patterns
+the seeds of a bootstrap. The two words before a seed are a lexical pattern ("write to _"), and so is
+a single word that begins the line, as labels in forms do ("Phone: _"). Patterns
 and the strings they introduce form a graph: a pattern is trusted as far as its strings are known
 identifiers, and a string as far as the patterns that introduce it are trusted. After some rounds,
 strings with a digit that only trusted patterns introduce are reported too, so identifiers without
@@ -34,6 +35,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 STRING = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*+[0-9])[^\x20\x09-\x0D]{5,}+"
 #: Signs before a string in which its pattern is sought.
 REACH = 80
+#: The two words before a string on its line, or the only one if it begins the line.
+BEFORE = (r"(?:[\x0A-\x0D][\x20\x09]*+|(?=[^\x20\x09-\x0D]++[\x20\x09]++[^\x20\x09-\x0D]))"
+          r"([^\x20\x09-\x0D]++(?:[\x20\x09]++[^\x20\x09-\x0D]++)?+)[\x20\x09]++\z")
 
 
 def digits(text: Column) -> Column:
@@ -59,16 +63,17 @@ def known_forms(text: Column) -> Column:
 
 
 def strings_in_context(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(id, start, end, string, pattern, seed): strings with a digit, the two words before them on
-    the same line, and whether they lie in a span of a known form."""
+    """(id, start, end, string, pattern, seed): strings with a digit, the one or two words before
+    them that are their pattern, and whether they lie in a span of a known form. A pattern of one
+    word always begins its line."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.select(F.col(id_column).alias("id"), text.alias("text"), known_forms(text).alias("known"))
     strings = F.transform(find_all(F.col("text"), STRING), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("string"),
-        F.lower(F.regexp_extract(
+        F.lower(F.regexp_extract(F.concat(
+            F.when(m["start"] <= REACH, "\n").otherwise(""),  # the text's start begins a line, too
             F.substring("text", F.greatest(m["start"] - REACH, F.lit(0)).cast("int") + 1,
-                        F.least(m["start"], F.lit(REACH)).cast("int")),
-            r"([^\x20\x09-\x0D]+[\x20\x09]+[^\x20\x09-\x0D]+)[\x20\x09]+$", 1)).alias("pattern"),
+                        F.least(m["start"], F.lit(REACH)).cast("int"))), BEFORE, 1)).alias("pattern"),
         F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])).alias("seed")))
     return found.select("id", F.inline(strings)).filter("pattern <> ''")
 

@@ -49,3 +49,15 @@ def test_context_reveals_unknown_identifiers(spark):
     assert [(s.start, s.end) for s in found.pop(100)] == [(15, 27)]
     assert not any(found.values()) and len(found) == 32
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_labels_that_begin_a_line_are_contexts(spark):
+    # Made-up records, for this test only.
+    rows = [(i, f"{texts.prose(i, 20)}\nContact: person{i}@mail.example.com\nAge: 40") for i in range(30)]
+    rows += [(100, "Contact: agent-7731/x"), (101, "Some words\n\tcontact: X1234567\nend"),
+             (102, "a person to contact: X7654321"), (103, "contact: \nX7654321"), (104, "-" * 90 + " X7654321")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.personal if s.kind == "context"]
+             for r in find_personal_data(docs).collect()}
+    assert found.pop(100) == [(9, 21)] and found.pop(101) == [(21, 29)]
+    assert not any(found.values())
