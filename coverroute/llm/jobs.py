@@ -118,9 +118,10 @@ def piece_model(folder: str | None = None) -> piece_codec.PieceModel:
 
 
 def piece_ids_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
-    ids = piece_codec.encode_pieces(F.col("text"), piece_model())
-    return read_documents(spark, folder).select("doc_id", ids.alias("piece_ids"))
+    """The SentencePiece ids of every document, and whether they decode to its exact text."""
+    coded = piece_codec.code_both_ways(F.col("text"), piece_model())
+    return read_documents(spark, folder).select("doc_id", coded.alias("coded")).select(
+        "doc_id", F.col("coded.ids").alias("piece_ids"), "coded.restored")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

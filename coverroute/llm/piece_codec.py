@@ -212,3 +212,15 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
         return decode_batch(model, ids)
 
     return decode(ids)
+
+
+def code_both_ways(text: Column, model: PieceModel) -> Column:
+    """Struct of the ``ids`` of a text and whether they decode to it (``restored``), encoding once."""
+
+    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
+    def code(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(model, texts)
+        same = pc.equal(decode_batch(model, ids), texts.cast(pa.string()))
+        return pa.StructArray.from_arrays([ids, pc.coalesce(same, texts.is_null())], ["ids", "restored"])
+
+    return code(text)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from coverroute.llm import jobs
 from coverroute.llm.piece_codec import PieceModel, decode_pieces, encode_batch, encode_pieces
 from tests.llm import texts
 
@@ -39,3 +40,10 @@ def test_round_trip(spark, model):
     assert back.filter(~F.col("back").eqNullSafe(F.col("text"))).count() == 0
     assert back.filter("text is null and ids is null").count() == 1
     assert docs.limit(0).withColumn("ids", encode_pieces(F.col("text"), model)).count() == 0
+
+
+def test_job_tells_whether_texts_are_restored(spark, tmp_path):
+    data = texts.rows(extra=["a\u2581b"])  # the sign that stands for a space in pieces
+    got = texts.by_id(jobs.piece_ids_job(spark, texts.write(spark, tmp_path, data)))
+    assert len(got) == len(data)
+    assert {i for i, r in got.items() if not r.restored} == {data[-1][0]}
