@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverroute.llm import (common_lines, exact_copies, jaccard_join, licences, mixing,
-                            personal_data, piece_codec, quality_model, secret_scan, sharding)
+from coverroute.llm import (common_lines, exact_copies, fill_middle, jaccard_join, licences, mixing,
+                            personal_data, piece_codec, quality_model, repeated_lines, secret_scan,
+                            sharding)
 from coverroute.llm.rows import WORD
 from coverroute.llm.spans import listed
 from coverroute.session import materialize
@@ -163,3 +164,26 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[_count_kind("personal", kind).alias(f"n_{kind}") for kind in kinds[:4]],
         F.sha2(listed(known, kinds, by_kind_first=True).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("personal"), kinds, by_kind_first=True).alias("spans"))
+
+
+def fill_middle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its units, the form and parts it
+    got, and digests of the output and of the text restored from it."""
+    docs = fill_middle.rearrange(read_documents(spark, folder).select("doc_id", "text"))
+    restored = fill_middle.restore_text(F.col("output"), F.col("form"))
+    return docs.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       _sha256(F.col("output")).alias("output_sha256"), _sha256(restored).alias("restored_sha256"))
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that stand in other documents, too: how many lines it had and
+    lost, and a digest of what stays."""
+    docs = repeated_lines.mark_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+    left = F.when(F.col("n_dropped") == 0, F.coalesce("text", F.lit(""))).otherwise(
+        repeated_lines.kept_text(F.col("text"), F.col("kept_lines")))
+    return docs.select("doc_id", F.col("n_lines").cast("long"), F.col("n_dropped").cast("long"),
+                       _sha256(left).alias("kept_sha256"))

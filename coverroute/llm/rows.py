@@ -23,3 +23,10 @@ def unpack(packed: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     return packed.select(
         *[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in taken],
         *added)
+
+
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case, all other letters as they are."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, letters.upper(), letters))
