@@ -54,6 +54,8 @@ log = logging.getLogger(__name__)
 INTERCEPT = "(Intercept)"
 #: A log-odds coefficient with a larger standard error has no finite estimate.
 UNBOUNDED_ERROR = 100.0
+#: A factor whose random intercepts have no larger standard deviation counts as having none.
+NO_SPREAD = 1e-3
 
 
 @dataclass
@@ -239,44 +241,37 @@ def _cholesky_ridged(G: np.ndarray, n_fixed: int) -> np.ndarray:
     raise np.linalg.LinAlgError("fixed-effect block is singular")
 
 
-def _nelder_mead(f, x0: np.ndarray, step: float = 0.2, tol: float = 1e-10, max_iter: int = 400):
-    """Minimise ``f`` by the Nelder-Mead simplex method (small dimensions only)."""
-    n = len(x0)
-    if n == 0:
-        return x0, f(x0)
-    pts = [x0.copy()]
-    for i in range(n):
-        p = x0.copy()
-        p[i] = p[i] + (step if abs(p[i]) < 1e-8 else step * max(abs(p[i]), 0.05))
-        pts.append(p)
-    vals = [f(p) for p in pts]
-    for _ in range(max_iter):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (1.0 + abs(vals[0])) and \
-                max(np.max(np.abs(p - pts[0])) for p in pts[1:]) < 1e-7:
+def _minimise(f, start: np.ndarray, least: float, max_iter: int = 60) -> np.ndarray:
+    """Minimise ``f``, which returns its value and gradient, over arguments of at least ``least`` by
+    projected quasi-Newton steps (BFGS). Arguments at the limit that would fall below it stay there."""
+    x = np.maximum(start, least)
+    value, grad = f(x)
+    inverse = np.eye(len(x)) * 0.1 / max(1.0, float(np.max(np.abs(grad), initial=0.0)))
+    for i in range(max_iter):
+        free = (x > least) | (grad < 0)
+        step = np.where(free, -(inverse * free) @ grad, 0.0)
+        if not step @ grad < 0:
             break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
+        size = 1.0
+        while size > 1e-10:
+            new = np.maximum(x + size * step, least)
+            new_value, new_grad = f(new)
+            if new_value <= value + 1e-4 * grad @ (new - x):
+                break
+            size /= 2
         else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                for i in range(1, len(pts)):
-                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
-                    vals[i] = f(pts[i])
-    i = int(np.argmin(vals))
-    return pts[i], vals[i]
+            break
+        moved, change, gain = new - x, new_grad - grad, value - new_value
+        curved = float(moved @ change)
+        if curved > 1e-14:
+            if i == 0:
+                inverse = np.eye(len(x)) * curved / float(change @ change)
+            turn = np.eye(len(x)) - np.outer(moved, change) / curved
+            inverse = turn @ inverse @ turn.T + np.outer(moved, moved) / curved
+        x, value, grad = new, new_value, new_grad
+        if np.max(np.abs(moved)) < 1e-8 or gain <= 1e-13 * (1 + abs(value)):
+            break
+    return x
 
 
 class _GroupState:
@@ -352,29 +347,31 @@ def _surrogate(state: _GroupState, st: _Stats, corr_beta: np.ndarray | None,
     nr = len(ra)
 
     def solve(theta):
-        lam = np.concatenate([np.ones(pf), np.abs(theta)[fac]])
+        """Value and gradient of the model at theta, and the beta and u that minimise it there."""
+        lam = np.concatenate([np.ones(pf), theta[fac]])
         G = lam[:, None] * M * lam[None, :]
         G[pf:, pf:] += np.eye(nr)
         rhs = lam * Mg
         rhs[:pf] -= 0.5 * cb
         L = _cholesky_ridged(G, pf)
         sol = np.linalg.solve(L.T, np.linalg.solve(L, rhs))
-        if nr:
-            _, logdet = _chol_logdet(G[pf:, pf:])
-        else:
-            logdet = 0.0
-        value = zWz - float(sol @ rhs) + logdet + float(ct @ (np.abs(theta) - theta0))
-        return value, sol, lam
+        H = G[pf:, pf:]
+        logdet = _chol_logdet(H)[1] if nr else 0.0
+        value = zWz - float(sol @ rhs) + logdet + float(ct @ (theta - theta0))
+        spread = np.einsum("ij,ji->i", M[pf:, pf:] * lam[pf:], np.linalg.inv(H)) if nr else np.zeros(0)
+        by_level = 2 * (sol * (M @ (lam * sol) - Mg))[pf:] + 2 * spread
+        return value, ct + np.bincount(fac, weights=by_level, minlength=len(theta)), sol, lam
 
     def f(theta):
         try:
-            return solve(theta)[0]
+            return solve(theta)[:2]
         except np.linalg.LinAlgError:
-            return math.inf
+            return math.inf, np.zeros(len(theta))
 
-    theta_new, _ = _nelder_mead(f, theta0.copy())
-    theta_new = np.abs(theta_new)
-    value, sol, lam = solve(theta_new)
+    # The gradient vanishes at 0 whether or not 0 is the minimum, so the search stops short of it.
+    theta_new = _minimise(f, theta0, NO_SPREAD) if nr else theta0
+    theta_new = np.where(theta_new > NO_SPREAD, theta_new, 0.0)
+    value, _, sol, lam = solve(theta_new)
     gamma = np.zeros(lay.D)
     gamma[fa] = sol[:pf]
     gamma[P + ra] = lam[pf:] * sol[pf:]
