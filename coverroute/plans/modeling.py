@@ -17,6 +17,10 @@ import logging
 import math
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +125,33 @@ def route_effects_by_season_job(spark: SparkSession, folder: str) -> DataFrame:
                           "level", F.col("estimate").alias("effect"), "cond_sd")
 
 
+def specific_route_effects(frame: DataFrame) -> tuple[DataFrame, MixedLogitModel]:
+    """How far each charted route is from its category: the base model with one more random intercept
+    per route, nested in the route's category.
+
+    One row per route with its effect and that of its category, both in log-odds. Routes of one
+    category whose effects have different signs were hidden behind each other by the binning.
+    """
+    rows = fitted_rows(frame)
+    model = MixedLogit(BASE_NUMERIC, CATEGORICAL, [*BASE_RANDOM, "Route"], label="success").fit(rows)
+    effects = model.random_effects(frame.sparkSession)
+    of = {term: effects.filter(F.col("term") == term).select(
+        F.col("level").alias(term), F.col("estimate").alias(name), F.col("cond_sd").alias(f"{name}_sd"))
+        for term, name in (("Route", "route_effect"), ("route_category", "category_effect"))}
+    counts = rows.groupBy("Route", "route_category").agg(F.count(F.lit(1)).alias("n"))
+    result = counts.join(of["Route"], "Route").join(of["route_category"], "route_category").select(
+        "Route", "route_category", "n", "category_effect", "route_effect", F.col("route_effect_sd").alias("cond_sd"))
+    return result, model
+
+
+def specific_route_effects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects of single routes within their categories; the model is stored with its status."""
+    result, model = specific_route_effects(materialize(_frame(spark, folder)))
+    model.save(spark, f"{output_folder(spark, 'specific_route_effects', folder)}/model")
+    log.info("specific_route_effects: %s", model.status)
+    return result
+
+
 # --- summary -----------------------------------------------------------------------------
 
 def _normal_two_sided_p(z: float) -> float | None:
@@ -299,6 +330,41 @@ def holdout_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
     return holdout_evaluation(_frame(spark, folder), output_folder(spark, "holdout_evaluation", folder))
 
 
+FOREST_FACTORS = [*CATEGORICAL, "OffensiveTeam", "DefensiveTeam", "CoverageScheme", "route_category"]
+
+
+def completion_forest(train: DataFrame, trees: int = 80, depth: int = 7, seed: int = 2021) -> PipelineModel:
+    """A random forest for the probability of a completion, from the columns of both mixed models. Each
+    factor has one code for all levels that the training rows lack."""
+    codes = [f"{c}_code" for c in FOREST_FACTORS]
+    index = StringIndexer(inputCols=FOREST_FACTORS, outputCols=codes, handleInvalid="keep",
+                          stringOrderType="alphabetAsc").fit(train)
+    most_levels = max(len(labels) for labels in index.labelsArray) + 1
+    forest = RandomForestClassifier(labelCol="success", numTrees=trees, maxDepth=depth, minInstancesPerNode=20,
+                                    maxBins=max(32, most_levels), subsamplingRate=0.7, seed=seed)
+    return Pipeline(stages=[index, VectorAssembler(inputCols=[*BASE_NUMERIC, *codes], outputCol="features"), forest]).fit(train)
+
+
+def random_forest_comparison(frame: DataFrame) -> DataFrame:
+    """Held-out log-loss of a random forest, the base model and the constant 0.67, all over the same
+    test plays. Both models are fitted on the training plays only; a level that these lack has no
+    effect in the base model."""
+    split = materialize(train_test_split(fitted_rows(frame)))
+    train, test = split.filter("is_train"), split.filter("NOT is_train")
+    base, forest = base_model().fit(train), completion_forest(train)
+    scored = forest.transform(base.transform(test, "p_base", new_levels="zero"))
+    # A forest that saw no completion has a single class.
+    by_forest = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    losses = {"random_forest": by_forest, "base": F.col("p_base"), "constant": F.lit(CONSTANT_PRED)}
+    row = scored.agg(F.count(F.lit(1)).alias("test_rows"), *[
+        F.avg(binary_log_loss(F.col("success"), p)).alias(name) for name, p in losses.items()])
+    return row.unpivot(["test_rows"], list(losses), "model", "log_loss").select("model", "log_loss", "test_rows")
+
+
+def random_forest_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    return random_forest_comparison(_frame(spark, folder))
+
+
 def scored_plays(frame: DataFrame) -> tuple[DataFrame, MixedLogitModel, MixedLogitModel]:
     """Every model-frame row with the base (``pred``) and coverage (``pred_coverage``)
     probabilities, both models fitted on the rows with a known outcome. A level never seen
@@ -462,7 +528,7 @@ STABILITY_COMPARISONS = [
 def stability_tables(combos: DataFrame, scored: DataFrame) -> dict[str, DataFrame]:
     """The four paired-group tables for a scored model frame, from one aggregation per metric."""
     sums = {"target": (materialize(reports.target_sums(scored)), reports.TARGET_KEYS),
-            "support": (materialize(reports.support_sums(combos, scored)), reports.SUPPORT_KEYS)}
+            "support": (materialize(reports.support_week_sums(combos, scored)), reports.SUPPORT_KEYS)}
     return {name: reports.split_weeks(*sums[metric], split)
             for metric, split, name in STABILITY_COMPARISONS}
 
@@ -523,7 +589,7 @@ def season_stability_report_job(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for metric, sums, keys in (
             ("target", reports.target_sums(scored, "Season"), reports.TARGET_KEYS),
-            ("support", reports.support_sums(combos, scored, "Season"), reports.SUPPORT_KEYS)):
+            ("support", reports.support_season_sums(combos, scored), reports.SUPPORT_KEYS)):
         sums.write.mode("overwrite").parquet(f"{out}/{metric}_groups")
         parts.append(reports.season_stability(spark.read.parquet(f"{out}/{metric}_groups"), keys, metric))
     parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(f"{out}/result")

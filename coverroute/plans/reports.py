@@ -51,13 +51,14 @@ def coe_by_coverage(scored: DataFrame, pred: str = "pred", min_n: int = 20) -> D
 
 
 def supporting_shares(combos: DataFrame, scored: DataFrame, pred: str = "pred",
-                      how: str = "left") -> DataFrame:
+                      how: str = "left", keep: tuple[str, ...] = ()) -> DataFrame:
     """Lengthen route combinations into one row per play, target row and supporting
     category with that category's share of the play's completions over expected:
-    ``COE * count / n_routes``, zero counts included, so a play's shares sum to its COE."""
-    outcomes = scored.select(*PLAY_KEY, "success", F.col(pred).alias("_pred"))
+    ``COE * count / n_routes``, zero counts included, so a play's shares sum to its COE. ``keep`` names
+    columns of ``scored`` to carry along."""
+    outcomes = scored.select(*PLAY_KEY, "success", F.col(pred).alias("_pred"), *keep)
     paired = with_route_count(combos).join(outcomes, PLAY_KEY, how)
-    long = unpivot_columns(paired, [*PLAY_KEY, "target_route", "success", "_pred", "n_routes"],
+    long = unpivot_columns(paired, [*PLAY_KEY, "target_route", "success", "_pred", "n_routes", *keep],
                            list(SUPPORT_CATEGORIES), "Supporting_Route", "_count")
     share = (F.col("success") - F.col("_pred")) * F.try_divide(F.col("_count"), F.col("n_routes"))
     return long.withColumn(COE, share)
@@ -85,19 +86,25 @@ def target_sums(scored: DataFrame, period: str = "Week", pred: str = "pred") ->
     return period_sums(_with_coe(scored, pred), TARGET_KEYS, COE, period)
 
 
-def support_sums(combos: DataFrame, scored: DataFrame, period: str = "Week",
-                 pred: str = "pred") -> DataFrame:
-    """Sums of the supporting-route shares per target route, supporting route and period, target
+def support_week_sums(combos: DataFrame, scored: DataFrame, pred: str = "pred") -> DataFrame:
+    """Sums of the supporting-route shares per target route, supporting route and week, target
     route ``Other`` included.
 
     Each combination row pairs with every model row of its play for the outcome and, again,
-    for the period, so k model rows give k*k rows. The second side is pre-counted per play and
-    period and carried as a row weight, which gives the same means and counts without
+    for the week, so k model rows give k*k rows. The second side is pre-counted per play and
+    week and carried as a row weight, which gives the same means and counts without
     materialising the k*k rows.
     """
     shares = supporting_shares(combos, scored, pred, how="inner")
-    copies = scored.groupBy(*PLAY_KEY, period).agg(F.count(F.lit(1)).alias("_copies"))
-    return period_sums(shares.join(copies, PLAY_KEY, "inner"), SUPPORT_KEYS, COE, period, "_copies")
+    copies = scored.groupBy(*PLAY_KEY, "Week").agg(F.count(F.lit(1)).alias("_copies"))
+    return period_sums(shares.join(copies, PLAY_KEY, "inner"), SUPPORT_KEYS, COE, "Week", "_copies")
+
+
+def support_season_sums(combos: DataFrame, scored: DataFrame) -> DataFrame:
+    """Sums of the supporting-route shares per season. A play has one season, so each combination row
+    pairs with every model row of its play once."""
+    shares = supporting_shares(combos, scored, how="inner", keep=("Season",))
+    return period_sums(shares, SUPPORT_KEYS, COE, "Season")
 
 
 def split_weeks(sums: DataFrame, keys: list[str], split: str) -> DataFrame:
@@ -115,7 +122,7 @@ def stability_target(scored: DataFrame, split: str, pred: str = "pred") -> DataF
 def stability_support(combos: DataFrame, scored: DataFrame, split: str,
                       pred: str = "pred") -> DataFrame:
     """Stability of the supporting-route shares per target and supporting route."""
-    return split_weeks(support_sums(combos, scored, pred=pred), SUPPORT_KEYS, split)
+    return split_weeks(support_week_sums(combos, scored, pred=pred), SUPPORT_KEYS, split)
 
 
 def supporting_route_coe_by_coverage(combos: DataFrame, scored: DataFrame) -> DataFrame:
