@@ -31,7 +31,7 @@ from coverroute.operators.sampling import assign_split
 from coverroute.plans import reports
 from coverroute.plans.frames import (clean_routes, model_frame, play_min_season,
                                      route_combinations, standin_pred)
-from coverroute.session import materialize, output_folder, read_if_written
+from coverroute.session import materialize, output_folder, read_if_written, resumable_folder
 from coverroute.sources.tables import PLAY_KEY, read_table
 
 log = logging.getLogger(__name__)
@@ -468,7 +468,8 @@ def weekly_scoring_append(frame: DataFrame, plays: DataFrame, root: str,
 def weekly_scoring_append_job(spark: SparkSession, folder: str) -> DataFrame:
     plays = read_table(spark, folder, "play_by_play")
     frame = model_frame(plays, read_table(spark, folder, "skill_position_players"))
-    return weekly_scoring_append(frame, plays, output_folder(spark, "weekly_scoring_append", folder))
+    return weekly_scoring_append(frame, plays, resumable_folder(
+        spark, "weekly_scoring_append", folder, ["play_by_play", "skill_position_players"]))
 
 
 # --- end-to-end reports with the fitted model -------------------------------------------------

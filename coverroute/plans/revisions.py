@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverroute.session import output_folder
-from coverroute.sources.versioned import BUCKET, VersionedTable
+from coverroute.sources.batches import BATCH, read_batches, write_batch
 from coverroute.sources.tables import PLAY_BY_PLAY_SCHEMA, PLAY_KEY, apply_schema, read_table
 
 ORDER_COLUMN = "ChartedAt"
-BUCKETS = 16
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -40,60 +39,33 @@ def current_plays(plays: DataFrame) -> DataFrame:
     return latest_per_key(apply_schema(plays, PLAY_BY_PLAY_SCHEMA), PLAY_KEY, ORDER_COLUMN)
 
 
-def merge_revisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of charting rows into a current-plays table: a later ``ChartedAt``
-    replaces the stored row, a new play is inserted, an older or repeated row changes
-    nothing."""
-    rows = apply_schema(batch, PLAY_BY_PLAY_SCHEMA)
-    if current is not None:
-        rows = apply_schema(current, PLAY_BY_PLAY_SCHEMA).unionByName(rows)
-    return current_plays(rows)
-
-
-class CurrentPlaysTable:
-    """The current-plays table under ``root``, split into buckets of games. A merge reads and
-    rewrites only the buckets in which its batch has plays."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, PLAY_BY_PLAY_SCHEMA)
-
-    def read(self) -> DataFrame | None:
-        return self.table.read()
-
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Merge a batch; a streaming batch already merged (same id) is skipped."""
-        last = self.table.last_batch()
-        if batch_id is not None and last is not None and batch_id <= last:
-            return self.read()
-        rows = batch.dropna(subset=PLAY_KEY)
-        bucket = F.pmod(F.xxhash64("GameID"), F.lit(BUCKETS)).cast("int").alias(BUCKET)
-        touched = sorted(r[0] for r in rows.select(bucket).distinct().collect())
-        merged = merge_revisions(self.table.read_buckets(touched), rows)
-        if not touched:
-            return self.table.read() if self.table.version() else merged
-        return self.table.commit_buckets(merged.select("*", bucket), touched, batch_id)
-
-
-def upsert_play_revisions(spark: SparkSession, plays: DataFrame, root: str,
-                          batches: int = 1) -> DataFrame:
-    """Merge charting rows into the current-plays table under ``root`` in ``batches`` slices
-    (in charting order), returning the table after the last merge. The table may already hold
-    rows, of this data set or of earlier ones."""
-    table = CurrentPlaysTable(spark, root)
-    if batches <= 1:
-        return table.merge(plays)
+def append_revisions(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Add a batch of charting rows to the revisions kept under ``root``. Only the batch itself is
+    written, however old the plays that it corrects; the same batch again changes nothing."""
+    write_batch(apply_schema(batch, PLAY_BY_PLAY_SCHEMA).dropna(subset=PLAY_KEY), root, batch_id)
+
+
+def read_current_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The current-plays table of all revisions kept under ``root``. Corrections are rare, so these are
+    hardly more rows than there are plays."""
+    return current_plays(read_batches(spark, root, PLAY_BY_PLAY_SCHEMA).drop(BATCH))
+
+
+def upsert_play_revisions(spark: SparkSession, plays: DataFrame, root: str, batches: int = 1) -> DataFrame:
+    """Merge charting rows in ``batches`` slices, in charting order, and write the current-plays table
+    under ``root``."""
     time = F.unix_micros(ORDER_COLUMN)
     first, last = plays.agg(F.min(time), F.max(time)).first()
     slot = F.least(F.floor((time - F.lit(first)) * batches / F.lit(max((last or 0) - (first or 0), 1))),
                    F.lit(batches - 1))
-    out = None
     for i in range(batches):
-        out = table.merge(plays.filter(F.coalesce(slot, F.lit(0)) == i))
-    return out
+        append_revisions(plays.filter(F.coalesce(slot, F.lit(0)) == i), f"{root}/revisions", i)
+    read_current_plays(spark, f"{root}/revisions").write.mode("overwrite").parquet(f"{root}/current")
+    return spark.read.schema(PLAY_BY_PLAY_SCHEMA).parquet(f"{root}/current")
 
 
 def upsert_play_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the play table, in three batches by charting time, into the standing current-plays
-    table of the data set."""
+    """Merge the play table, in three batches by charting time, into the current-plays table of the
+    data set."""
     return upsert_play_revisions(spark, read_table(spark, folder, "play_by_play"),
                                  output_folder(spark, "upsert_play_revisions", folder), batches=3)

@@ -19,7 +19,7 @@ from coverroute.plans import reports
 from coverroute.plans.frames import clean_routes, model_frame, route_combinations
 from coverroute.plans.modeling import (STABILITY_COMPARISONS, base_model, coverage_model,
                                        fitted_rows, holdout_evaluation, stored_model)
-from coverroute.session import output_folder, read_if_written
+from coverroute.session import read_if_written, resumable_folder
 from coverroute.sources import loaders
 from coverroute.sources.tables import SCHEMAS, apply_schema
 
@@ -129,7 +129,7 @@ def season_analysis_run(spark: SparkSession, raw_folder: str, run_root: str) ->
 def season_analysis_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """A run of a data set in its own output folder; rerunning resumes it and skips finished
     outputs."""
-    return season_analysis_run(spark, folder, output_folder(spark, "season_analysis_run", folder))
+    return season_analysis_run(spark, folder, resumable_folder(spark, "season_analysis_run", folder, list(SCHEMAS)))
 
 
 __all__ = ["season_analysis_run", "Run"]

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def build_session(master: str | None = None, app_name: str = "coverroute",
@@ -52,7 +54,16 @@ def output_folder(spark: SparkSession, name: str, data_folder: str) -> str:
     return f"{checkpoint_dir(spark)}/coverroute/{name}/{tag}"
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def resumable_folder(spark: SparkSession, name: str, data_folder: str, tables: list[str]) -> str:
+    """An output folder for a job that skips work it has finished: one per state of its input, told by
+    the names, sizes and times of the tables' files. New data at the same path starts afresh."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{data_folder.rstrip('/')}/{t}.parquet" for t in tables]))
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return f"{output_folder(spark, name, data_folder)}/{state & (2**64 - 1):016x}"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was ever written there. A table that
     exists but can't be read raises when it is read."""
     try:

@@ -1,34 +1,33 @@
 """Structured Streaming jobs over charting rows that arrive as appended files.
 
-* ``play_charting_stream``: keeps the current-plays table up to date, one idempotent merge
-  per micro-batch (the latest ``ChartedAt`` per play wins).
-* ``pass_counts_stream``: running pass attempts and completions per season, week and
-  coverage; a streaming aggregation in update mode whose changed rows replace the stored ones.
-* ``target_cell_counts_stream``: running counts of model-frame rows per coverage and
-  target-route category while play rows and player rows arrive separately, in any order.
-
-No job sets a watermark: late rows are never dropped. Progress and state live in the
-checkpoint folder passed in, so a stopped job resumes where it was; every sink records the
-batch ids it has committed and skips a batch replayed after a restart, which makes the
-output exactly-once.
+* ``play_charting_stream``: keeps the current-plays table up to date (the latest ``ChartedAt`` per
+  play wins).
+* ``pass_counts_stream``: running pass attempts and completions per season, week and coverage; a
+  streaming aggregation in update mode whose changed rows replace the earlier ones.
+* ``target_cell_counts_stream``: running counts of model-frame rows per coverage and target-route
+  category while play rows and player rows arrive separately, in any order; a join of two streams whose
+  new rows are added to the counts.
+
+No job sets a watermark: late rows are never dropped. Progress and state live in the checkpoint folder
+passed in, so a stopped job resumes where it was. Every micro-batch writes a partition of its own, which
+it replaces when it is replayed after a restart, so nothing is lost or counted twice. The table of a
+stream is read by the function beside it.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from coverroute.plans.frames import model_play_rows, model_target_rows
-from coverroute.plans.revisions import CurrentPlaysTable
+from coverroute.plans.revisions import append_revisions
+from coverroute.sources.batches import BATCH, read_batches, write_batch
 from coverroute.sources.tables import (PLAY_BY_PLAY_SCHEMA, PLAY_KEY,
                                        SKILL_POSITION_PLAYERS_SCHEMA)
-from coverroute.sources.versioned import VersionedTable
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType,
@@ -39,140 +38,73 @@ def _source(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool):
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+def _run(rows: DataFrame, mode: str, apply: Callable[[DataFrame, int], None], checkpoint: str,
+         available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
-# --- current plays -----------------------------------------------------------------------
-
 def play_charting_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Stream play rows from ``source`` into the current-plays table at ``table_root``."""
-    table = CurrentPlaysTable(spark, table_root)
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Stream play rows from ``source`` into the revisions under ``table_root``, from which
+    ``plans.revisions.read_current_plays`` gives the current plays."""
     rows = _source(spark, source, PLAY_BY_PLAY_SCHEMA, max_files_per_trigger)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
-
-    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now), table
+    return _run(rows, "append", lambda batch, i: append_revisions(batch, table_root, i), checkpoint, available_now)
 
 
 # --- pass counts -------------------------------------------------------------------------
 
 COUNT_KEYS = ["Season", "Week", "CoverageScheme"]
-
-
-def _replace_by_key(old: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``new`` replace rows of ``old`` with the same key (null keys match nulls)."""
-    tagged = new.withColumn("_rank", F.lit(1))
-    if old is not None:
-        tagged = old.withColumn("_rank", F.lit(0)).unionByName(tagged)
-    cols = [c for c in new.columns]
-    latest = tagged.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_rank")).alias("_row"))
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+PASS_COUNTS = T.StructType([T.StructField("Season", T.IntegerType()), T.StructField("Week", T.IntegerType()),
+                            T.StructField("CoverageScheme", T.StringType()), T.StructField("attempts", T.LongType()),
+                            T.StructField("completions", T.LongType())])
 
 
 def pass_counts_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running attempts and completions per (Season, Week, CoverageScheme) of rows with
     ``Attempt = '1'``; every arriving row counts, repeats and corrections included."""
-    table = VersionedTable(spark, table_root)
     rows = _source(spark, source, PLAY_BY_PLAY_SCHEMA, max_files_per_trigger)
     counts = (rows.filter(F.col("Attempt") == "1")
               .groupBy(*COUNT_KEYS)
               .agg(F.count(F.lit(1)).alias("attempts"),
                    F.count_if(F.col("Completion") == "1").alias("completions")))
+    return _run(counts, "update", lambda batch, i: write_batch(batch, table_root, i), checkpoint, available_now)
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        last = table.last_batch()
-        if last is not None and batch_id <= last:
-            return
-        table.commit(_replace_by_key(table.read(), changed, COUNT_KEYS), batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now), table
+def read_pass_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest counts of every key."""
+    latest = F.max_by(F.struct("attempts", "completions"), BATCH).alias("latest")
+    return read_batches(spark, table_root, PASS_COUNTS).groupBy(*COUNT_KEYS).agg(latest).select(*COUNT_KEYS, "latest.*")
 
 
 # --- target cell counts ------------------------------------------------------------------
 
-_EVENT_SCHEMA = "GameID long, EventID long, side string, cell string"
-_DELTA_SCHEMA = T.StructType([T.StructField("CoverageScheme", T.StringType()),
-                              T.StructField("route_category", T.StringType()),
-                              T.StructField("delta", T.LongType())])
-_STATE_SCHEMA = T.StructType([T.StructField("counts", T.StringType())])
-
-
-def _pair_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per play: new model-frame rows caused by the rows that just arrived.
-
-    State holds the play's qualifying play rows per coverage (``a``) and target rows per route
-    category (``b``). The play contributes ``a[c] * b[r]`` rows to cell (c, r), so the new
-    rows are ``(a + da)(b + db) - a b``, whatever the order in which the two sides arrive.
-    """
-    if state.exists:
-        saved = json.loads(state.get[0])
-    else:
-        saved = {"a": {}, "b": {}}
-    a, b = saved["a"], saved["b"]
-    da: dict[str, int] = {}
-    db: dict[str, int] = {}
-    for pdf in batches:
-        for side, cell in zip(pdf["side"], pdf["cell"]):
-            bucket = da if side == "play" else db
-            bucket[cell] = bucket.get(cell, 0) + 1
-    new_a = {c: a.get(c, 0) + da.get(c, 0) for c in set(a) | set(da)}
-    new_b = {r: b.get(r, 0) + db.get(r, 0) for r in set(b) | set(db)}
-    out = []
-    for c, na in new_a.items():
-        for r, nb in new_b.items():
-            delta = na * nb - a.get(c, 0) * b.get(r, 0)
-            if delta:
-                out.append((c, r, delta))
-    state.update((json.dumps({"a": new_a, "b": new_b}),))
-    yield pd.DataFrame(out, columns=["CoverageScheme", "route_category", "delta"])
-
-
-def target_cell_events(plays: DataFrame, players: DataFrame) -> DataFrame:
-    """Both inputs as one stream of (play key, side, cell) events."""
-    p = model_play_rows(plays).select(*PLAY_KEY, F.lit("play").alias("side"),
-                                      F.col("CoverageScheme").alias("cell"))
-    t = model_target_rows(players).select(*PLAY_KEY, F.lit("target").alias("side"),
-                                          F.col("route_category").alias("cell"))
-    return p.unionByName(t)
+CELL = ["CoverageScheme", "route_category"]
+CELL_COUNTS = T.StructType([*[T.StructField(c, T.StringType()) for c in CELL], T.StructField("targets", T.LongType())])
 
 
 def target_cell_counts_stream(spark: SparkSession, plays_source: str, players_source: str,
-                              table_root: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None,
-                              available_now: bool = True):
-    """Running model-frame row counts per (CoverageScheme, route_category) from separately
-    arriving play and player rows; per-play state lives in Spark's state store."""
-    table = VersionedTable(spark, table_root)
+                              table_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                              available_now: bool = True) -> StreamingQuery:
+    """Running model-frame row counts per (CoverageScheme, route_category) from separately arriving
+    play and player rows. The join keeps the play key and one more column of every row as its state and
+    gives each pair once, when its later row arrives."""
     plays = _source(spark, plays_source, PLAY_BY_PLAY_SCHEMA, max_files_per_trigger)
     players = _source(spark, players_source, SKILL_POSITION_PLAYERS_SCHEMA, max_files_per_trigger)
-    deltas = (target_cell_events(plays, players)
-              .groupBy(*PLAY_KEY)
-              .applyInPandasWithState(_pair_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        last = table.last_batch()
-        if last is not None and batch_id <= last:
-            return
-        added = batch.groupBy("CoverageScheme", "route_category").agg(F.sum("delta").alias("targets"))
-        old = table.read()
-        merged = added if old is None else old.unionByName(added)
-        merged = merged.groupBy("CoverageScheme", "route_category").agg(
-            F.sum("targets").cast("long").alias("targets"))
-        table.commit(merged, batch_id)
-
-    writer = (deltas.writeStream.outputMode("append").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now), table
+    pairs = model_play_rows(plays).select(*PLAY_KEY, "CoverageScheme").join(
+        model_target_rows(players).select(*PLAY_KEY, "route_category"), PLAY_KEY)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*CELL).agg(F.count(F.lit(1)).alias("targets")), table_root, batch_id)
+
+    return _run(pairs, "append", count, checkpoint, available_now)
+
+
+def read_target_cell_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The counts of all batches together."""
+    return read_batches(spark, table_root, CELL_COUNTS).groupBy(*CELL).agg(F.sum("targets").alias("targets"))

@@ -11,9 +11,9 @@ from coverroute.plans import modeling, quality
 from coverroute.plans.frames import clean_routes, model_frame
 from coverroute.plans.runs import season_analysis_run_job
 from coverroute.session import output_folder
+from coverroute.sources.batches import read_batches, write_batch
 from coverroute.sources.csv import read_charting_csv, write_charting_csv
 from coverroute.sources.tables import read_table
-from coverroute.sources.versioned import VersionedTable
 
 
 def late_rows(spark, folder) -> int:
@@ -40,13 +40,21 @@ def test_half_saved_model_is_fitted_again(spark, small_dir, tmp_path):
     assert modeling.stored_model(spark, f"{tmp_path}/model") is not None
 
 
-def test_unreadable_version_log_is_an_error(spark, tmp_path):
-    table = VersionedTable(spark, f"{tmp_path}/t")
-    assert table.read() is None
-    table.commit(spark.range(3), batch_id=0)
-    (tmp_path / "t" / "_versions" / "part-bad.parquet").write_bytes(b"made-up bytes, not a table")
+def test_unreadable_batches_are_an_error(spark, tmp_path):
+    schema = spark.range(1).schema
+    assert read_batches(spark, f"{tmp_path}/t", schema).count() == 0
+    write_batch(spark.range(3), f"{tmp_path}/t", 0)
+    (tmp_path / "t" / "batch=0" / "part-bad.parquet").write_bytes(b"made-up bytes, not a table")
     with pytest.raises(Exception):
-        table.read()
+        read_batches(spark, f"{tmp_path}/t", schema).collect()
+
+
+def test_new_data_at_the_same_path_is_scored_afresh(spark, small_dir, odd_dir, tmp_path):
+    folder = str(tmp_path / "data")
+    for source in (small_dir, odd_dir):
+        for table in ("play_by_play", "skill_position_players"):
+            read_table(spark, source, table).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+        assert modeling.weekly_scoring_append_job(spark, folder).count() == late_rows(spark, source)
 
 
 def test_equal_metrics_rank_by_label(spark):
@@ -86,7 +94,7 @@ def test_csv_fields_keep_line_breaks(spark, small_dir, tmp_path):
 def test_season_run_counts_equal_the_single_jobs(spark, odd_dir):
     counts = {r.output: r["rows"] for r in season_analysis_run_job(spark, odd_dir).collect()}
     assert counts["clean_routes"] == clean_routes(read_table(spark, odd_dir, "skill_position_players")).count()
-    status = spark.read.parquet(f"{output_folder(spark, 'season_analysis_run', odd_dir)}/_models/base/status")
+    status = spark.read.parquet(f"{output_folder(spark, 'season_analysis_run', odd_dir)}/*/_models/base/status")
     assert status.first().status == "converged"
 
 

@@ -1,14 +1,14 @@
-"""Sources and tables: exact CSV round trips, order-independent play revisions, versioned
+"""Sources and tables: exact CSV round trips, order-independent play revisions, batch
 commits."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from coverroute.plans.revisions import CurrentPlaysTable, current_plays, upsert_play_revisions
+from coverroute.plans.revisions import (append_revisions, current_plays, read_current_plays,
+                                        upsert_play_revisions)
 from coverroute.sources.csv import read_charting_csv, write_charting_csv
 from coverroute.sources.tables import PLAY_KEY, SKILL_POSITION_PLAYERS_SCHEMA, read_table
-from coverroute.sources.versioned import VersionedTable
 
 
 def same_rows(a, b) -> bool:
@@ -42,15 +42,13 @@ def test_current_plays_do_not_depend_on_batching(spark, odd_dir, tmp_path):
     assert at_once.filter(F.col("GameID").isNull() | F.col("EventID").isNull()).count() == 0
     slot = F.abs(F.xxhash64("GameID", "EventID", "ChartedAt", "EPA")) % 3
     parts = [plays.filter(slot == i) for i in range(3)]
-    forward = CurrentPlaysTable(spark, str(tmp_path / "forward"))
-    for p in parts:
-        forward.merge(p)
-    backward = CurrentPlaysTable(spark, str(tmp_path / "backward"))
-    for p in reversed(parts):
-        backward.merge(p)
-    backward.merge(parts[0])                    # merging a batch again changes nothing
-    assert same_rows(forward.read(), at_once)
-    assert same_rows(backward.read(), at_once)
+    forward, backward = str(tmp_path / "forward"), str(tmp_path / "backward")
+    for i in range(3):
+        append_revisions(parts[i], forward, i)
+        append_revisions(parts[2 - i], backward, i)
+    append_revisions(parts[0], backward, 3)     # merging a batch again changes nothing
+    assert same_rows(read_current_plays(spark, forward), at_once)
+    assert same_rows(read_current_plays(spark, backward), at_once)
 
 
 def test_latest_charting_row_wins(spark, odd_dir, tmp_path):
@@ -62,31 +60,29 @@ def test_latest_charting_row_wins(spark, odd_dir, tmp_path):
     assert joined.count() == latest.count()
 
 
-def test_streaming_batch_replay_is_skipped(spark, odd_dir, tmp_path):
-    plays = read_table(spark, odd_dir, "play_by_play")
-    table = CurrentPlaysTable(spark, str(tmp_path / "s"))
-    table.merge(plays.limit(50), batch_id=0)
-    before = table.read().count()
-    table.merge(plays, batch_id=0)
-    assert table.read().count() == before
+def test_new_data_at_the_same_place_replaces_the_old(spark, small_dir, odd_dir, tmp_path):
+    for folder in (small_dir, odd_dir):
+        plays = read_table(spark, folder, "play_by_play")
+        assert same_rows(upsert_play_revisions(spark, plays, str(tmp_path / "t"), 3), current_plays(plays))
 
 
-def test_versioned_table_reads_latest_commit(spark, tmp_path):
-    t = VersionedTable(spark, str(tmp_path / "v"))
-    assert t.read() is None
-    t.commit(spark.createDataFrame([(1,)], "x int"))
-    t.commit(spark.createDataFrame([(2,), (3,)], "x int"), batch_id=5)
-    assert sorted(r["x"] for r in t.read().collect()) == [2, 3]
-    assert t.version() == 2 and t.last_batch() == 5
+def test_replayed_batch_counts_once(spark, odd_dir, tmp_path):
+    plays = read_table(spark, odd_dir, "play_by_play")
+    root = str(tmp_path / "s")
+    assert read_current_plays(spark, root).count() == 0
+    append_revisions(plays.limit(50), root, 0)
+    append_revisions(plays, root, 0)
+    assert same_rows(read_current_plays(spark, root), current_plays(plays))
 
 
-def test_merge_rewrites_only_touched_buckets(spark, odd_dir, tmp_path):
+def test_a_late_correction_writes_only_its_own_rows(spark, odd_dir, tmp_path):
     plays = read_table(spark, odd_dir, "play_by_play").dropna(subset=PLAY_KEY)
-    table = CurrentPlaysTable(spark, str(tmp_path / "b"))
-    table.merge(plays)
-    one_game = plays.filter(F.col("GameID") == plays.first().GameID)
-    table.merge(one_game)
-    assert len(list((tmp_path / "b" / "v1").glob("_bucket=*"))) > 1
-    assert len(list((tmp_path / "b" / "v2").glob("_bucket=*"))) == 1
-    assert same_rows(table.read(), current_plays(plays))
-    assert table.merge(plays.limit(0)).count() == table.read().count()
+    append_revisions(plays, str(tmp_path), 0)
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "batch=0").iterdir()}
+    late = current_plays(plays).limit(1).withColumns({
+        "ChartedAt": F.lit("2030-01-01").cast("timestamp"), "CoverageScheme": F.lit("made-up correction")})
+    append_revisions(late, str(tmp_path), 1)
+    assert before == {f: f.stat().st_mtime_ns for f in (tmp_path / "batch=0").iterdir()}
+    now = read_current_plays(spark, str(tmp_path))
+    assert now.count() == current_plays(plays).count()
+    assert now.filter("CoverageScheme = 'made-up correction'").count() == 1
