@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverroute.llm.rows import pack, unpack
-from coverroute.llm.spans import SPAN, as_kind, find_all
+from coverroute.llm.spans import SPAN, as_kind, find_all, let, overlaps
 from coverroute.session import materialize
 
 KINDS = ["email", "ip", "card", "phone", "context"]
@@ -33,10 +33,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Strings that may be identifiers: at least five signs, one of them a digit.
 STRING = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*+[0-9])[^\x20\x09-\x0D]{5,}+"
-#: Signs before a string in which its pattern is sought.
-REACH = 80
 #: The two words before a string on its line, or the only one if it begins the line.
-BEFORE = (r"(?:[\x0A-\x0D][\x20\x09]*+|(?=[^\x20\x09-\x0D]++[\x20\x09]++[^\x20\x09-\x0D]))"
+BEFORE = (r"(?:[\x0A-\x0D][\x20\x09]*+|(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]++[\x20\x09]++[^\x20\x09-\x0D]))"
           r"([^\x20\x09-\x0D]++(?:[\x20\x09]++[^\x20\x09-\x0D]++)?+)[\x20\x09]++\z")
 
 
@@ -68,13 +66,21 @@ def strings_in_context(docs: DataFrame, id_column: str, text_column: str) -> Dat
     word always begins its line."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.select(F.col(id_column).alias("id"), text.alias("text"), known_forms(text).alias("known"))
-    strings = F.transform(find_all(F.col("text"), STRING), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("string"),
-        F.lower(F.regexp_extract(F.concat(
-            F.when(m["start"] <= REACH, "\n").otherwise(""),  # the text's start begins a line, too
-            F.substring("text", F.greatest(m["start"] - REACH, F.lit(0)).cast("int") + 1,
-                        F.least(m["start"], F.lit(REACH)).cast("int"))), BEFORE, 1)).alias("pattern"),
-        F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])).alias("seed")))
+
+    def context(all_: Column, m: Column, i: Column) -> Column:
+        """The text before a string, back to the last string but one: two words at least, or all there
+        is. The start of the text begins a line, too."""
+        last = F.get(all_, i - 1)
+        return F.concat(F.when(i <= 1, "\n").otherwise(F.get(all_, i - 2)["match"]),
+                        F.coalesce(F.concat(last["before"], last["match"]), F.lit("")), m["before"])
+
+    def describe(all_: Column) -> Column:
+        return let(overlaps(all_, F.col("known")), lambda seeds: F.transform(all_, lambda m, i: F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), m["match"].alias("string"),
+            F.lower(F.regexp_extract(context(all_, m, i), BEFORE, 1)).alias("pattern"),
+            F.get(seeds, i).alias("seed"))))
+
+    strings = let(find_all(F.col("text"), STRING), describe)
     return found.select("id", F.inline(strings)).filter("pattern <> ''")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverroute.llm.rows import pack, unpack
-from coverroute.llm.spans import SPAN, as_kind, find_all, let
+from coverroute.llm.spans import SPAN, as_kind, find_all, let, overlaps
 
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
               r"([A-Za-z0-9+/_.=-]+)")
@@ -139,13 +139,14 @@ def scan_secrets(docs: DataFrame, text_column: str = "text", share_wrong: float
     if limits:
         by_family = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
 
-    def stands_out(known: Column):
-        def check(s: Column) -> Column:
-            level = F.try_element_at(by_family, s["family"]) if limits else limit
-            apart = ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-            return (level.isNull() | (s["level"] > level)) & apart
-        return check
+    def stands_out(known: Column) -> Column:
+        def check(tested: Column) -> Column:
+            return let(overlaps(tested, known), lambda taken: F.filter(tested, lambda s, i: ~F.get(taken, i) & (
+                level_of(s).isNull() | (s["level"] > level_of(s)))))
+        return let(tested_strings(text), check)
 
-    found = let(known_secrets(text), lambda known: F.concat(known, as_kind(
-        "random", F.filter(tested_strings(text), stands_out(known)))))
+    def level_of(s: Column) -> Column:
+        return F.try_element_at(by_family, s["family"]) if limits else limit
+
+    found = let(known_secrets(text), lambda known: F.concat(known, as_kind("random", stands_out(known))))
     return unpack(pack(docs, secrets=found.cast(f"array<{SPAN}>")), docs, "secrets")
