@@ -54,12 +54,16 @@ def mark_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
-    """The documents that stay, one row each, with the columns of ``docs``."""
-    text = F.col(text_column)
-    narrow = docs.select(F.col(id_column).alias("id"), text.alias("text"))
-    stays = (mark_exact_copies(narrow, "id", "text").filter("kept")
-             .select("id", content_hash(normalised_text(F.col("text"))).alias("hash")).distinct())
-    rows = pack(docs, own_id=F.col(id_column), own_hash=content_hash(normalised_text(text)))
+    """The documents that stay, one row each, with the columns of ``docs``. The texts are shuffled once
+    to be compared and once, in whole rows, to pick those that stay."""
+    text = normalised_text(F.col(text_column))
+    texts = docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    stays = materialize(texts.groupBy(content_hash(F.col("text")).alias("hash"), "text")
+                        .agg(F.min("id").alias("id")).select("id", "hash"))
+    rows = pack(docs, own_id=F.col(id_column), own_hash=content_hash(text))
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("hash"))
-    once = rows.join(stays, same, "left_semi").dropDuplicates(["own_id", "own_hash"])
-    return unpack(once, docs)
+    left = rows.join(stays, same, "left_semi")
+    ids = docs.select(F.col(id_column).alias("id"), content_hash(text).alias("hash"))
+    if not ids.groupBy("id", "hash").count().filter("count > 1").isEmpty():
+        left = left.dropDuplicates(["own_id", "own_hash"])
+    return unpack(left, docs)

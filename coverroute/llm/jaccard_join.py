@@ -177,35 +177,38 @@ def _group_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     def compare(pairs: DataFrame) -> DataFrame:
         whole = sets.select("key", "shingles")
-        pairs = pairs.select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")).distinct()
         pairs = (pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
                  .select("a", "b", "set_a", "set_b"))
         return materialize(pairs.mapInArrow(_linked(percent), "a long, b long"))
 
-    lists = materialize(_short_lists(sets, percent).join(sets.select("key", "parity"), "key")
-                        .withColumn("root", F.col("key")))
-    one = F.struct("key", "n", "parity", "root")
+    lists = materialize(_short_lists(sets, percent).withColumn("root", F.col("key")))
+    one = F.struct("key", "n", "root")
     heads = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[
         F.min_by(one, F.xxhash64("key", F.lit(i))) for i in range(HEADS)])).alias("heads"))
     heads = heads.select("shingle", F.inline("heads"))
-    links = compare(_apart(lists, heads, percent))
+    parity = sets.select("key", "n", "parity")
+    links = compare(_may_be_linked(_apart(lists, heads, percent), parity, percent))
     lists = _regroup(lists, links)
-    rest = compare(_apart(lists, lists, percent))
+    rest = compare(_may_be_linked(_apart(lists, lists, percent), parity, percent))
     return connected_components(links.unionByName(rest))
 
 
 def _apart(lists: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet in a list, are not known to be in one group, and may be linked by their
-    sizes and parity bits. Every shingle that only one set has flips one parity bit, so the bits
-    that differ never outnumber the shingles that differ."""
-    other = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "parity", "root")])
-    differ = sum((F.bit_count(F.get("parity", i).bitwiseXOR(F.get("parity_b", i))) for i in range(PARITY_BITS // 64)),
+    """(a, b): pairs of sets that meet in a list, are not known to be in one group and are near enough in
+    size."""
+    other = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "root")])
+    met = lists.join(other, "shingle").filter(
+        (F.col("root") != F.col("root_b")) & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
+    return met.select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")).distinct()
+
+
+def _may_be_linked(pairs: DataFrame, parity: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their parity bits don't rule out. Every shingle that only one set has flips one
+    bit, so the bits that differ never outnumber the shingles that differ."""
+    both = (pairs.join(parity.toDF("a", "n_a", "parity_a"), "a").join(parity.toDF("b", "n_b", "parity_b"), "b"))
+    differ = sum((F.bit_count(F.get("parity_a", i).bitwiseXOR(F.get("parity_b", i))) for i in range(PARITY_BITS // 64)),
                  F.lit(0))
-    size = F.col("n") + F.col("n_b")
-    return lists.join(other, "shingle").filter(
-        (F.col("root") != F.col("root_b"))
-        & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-        & ((100 + percent) * differ <= (100 - percent) * size))
+    return both.filter((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def _regroup(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -215,7 +218,7 @@ def _regroup(lists: DataFrame, links: DataFrame) -> DataFrame:
     ends = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
     merged = connected_components(ends.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     moved = lists.join(merged.toDF("root", "to"), "root", "left").select(
-        "shingle", "key", "n", "parity", F.coalesce("to", "root").alias("root"))
+        "shingle", "key", "n", F.coalesce("to", "root").alias("root"))
     still_open = moved.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"))
     return materialize(moved.join(still_open.filter("least < most").select("shingle"), "shingle"))
 
@@ -239,7 +242,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = members.filter("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     active = materialize(nodes.join(counted, "key").filter(F.col("shared") >= least).select("id", "key"))
     sets = materialize(
-        texts.join(active.select("id"), "id", "left_semi").select("text")
+        texts.join(active.select(F.col("id").alias("of")), F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text")
         .mapInArrow(_whole_sets(size), "key long, n long, shingles array<long>, parity array<long>")
         .join(active.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 

@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, run
 from coverroute.llm import jobs
 from tests.llm import texts
@@ -26,3 +28,15 @@ def test_each_stage_keeps_clean_documents_and_the_columns(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert run(spark, texts.write(spark, tmp_path, [])).count() == 0
+
+
+def test_columns_named_like_working_columns_come_back_unchanged(spark, tmp_path):
+    data = [(i, texts.prose(2000 + i, 120), "ab"[i % 2], -i) for i in range(60)]
+    clashing = ["target", "size", "quality", "copies", "source_size", "row", "accepted", "id", "hash", "of"]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string, mark long").withColumns(
+        {c: F.col("mark") for c in clashing})
+    for name, stage in STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns, name
+        rows = left.collect()
+        assert rows and all(r[c] == -r.doc_id for r in rows for c in clashing), name

@@ -3,7 +3,7 @@ import re
 
 from coverroute.llm import jobs
 from coverroute.llm.components import connected_components
-from coverroute.llm.jaccard_join import drop_near_copies
+from coverroute.llm.jaccard_join import drop_near_copies, similar_groups
 from tests.llm import texts
 
 
@@ -69,3 +69,11 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(50, 49)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 10 for i in range(11, 41)}, **{i: 100 for i in range(101, 130)}, 50: 49}
+
+
+def test_texts_without_an_id_are_linked(spark):
+    text = texts.prose(5, 80)
+    docs = spark.createDataFrame([(None, text + " one more end"), (7, text), (9, texts.prose(6, 80)), (None, "other words")],
+                                 "doc_id long, text string")
+    got = {(r.id, r.n_shingles): r.component_id for r in similar_groups(docs).collect()}
+    assert sorted(v or -1 for v in got.values()) == [-1, 7, 7, 9]
