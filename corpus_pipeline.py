@@ -3,6 +3,10 @@
 Each stage takes the documents that the stage before it kept, and its decisions take effect. The
 result of a stage is written to the shared folder and read again before the next one starts, so a
 lost machine costs at most the stage at work.
+
+Defined cases, in every stage: a null text counts as empty; other columns come back as they were, also
+those named like a column that a stage works with; an empty table gives an empty result. What a stage
+does with ties, repeated rows and null ids is said in the module that it calls.
 """
 
 from __future__ import annotations
@@ -11,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverroute.llm import exact_copies, jaccard_join, jobs, mixing, piece_codec, quality_model
+from coverroute.llm.rows import pack, unpack
 from coverroute.session import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return quality_model.classify_quality(docs).filter("accepted").select(*docs.columns)
+    """Drop documents that the quality classifier rejects; those without words are among them."""
+    rows = pack(docs, text=F.col("text"))
+    return unpack(quality_model.classify_quality(rows).filter("accepted"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +38,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target sizes: documents of scarce sources repeat, documents of
     plentiful ones are sampled."""
-    taken = jobs.mix_documents(jobs.with_size_and_quality(docs)).filter("copies > 0")
-    repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns)
+    rows = jobs.with_size_and_quality(pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text")))
+    taken = jobs.mix_documents(rows.drop("text")).filter("copies > 0")
+    return unpack(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
