@@ -11,10 +11,12 @@ are merged and the long ones are merely probed for the candidates that the short
    other and are out after counting; the counting packs shingles into arrays.
 3. For the rest, the k - 1 longest lists of each set are set aside; linked sets still meet in one
    of the short lists that remain.
-4. Each short list compares its members with a few of them, which joins most groups of near copies,
-   and members of one group need no further comparison. Then all pairs that still stand in a common
-   list without being in one group are compared, so no link is lost. Sizes and a summary of 512
-   parity bits rule out nearly all pairs that can't be linked before any set is looked at.
+4. Near copies nearly always share some of their first few shingles, so each set is compared with one
+   member of these few lists. That joins most groups, and lists whose members are all in one group
+   are done with. Each short list that is left compares its members with a few of them, then all pairs
+   that still stand in a common list without being in one group are compared, so no link is lost.
+   Sizes and a summary of 512 parity bits rule out nearly all pairs that can't be linked before any
+   set is looked at.
 5. A comparison looks up one whole set in the other by binary search.
 
 Defined cases: a null or empty text has no shingles and no links; repeated rows and rows with
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverroute.llm.components import connected_components
@@ -38,6 +40,8 @@ from coverroute.session import materialize
 
 #: Listed shingles counted in one task, about.
 SHINGLES_PER_BUCKET = 2_000_000
+#: Shingles of each set by which groups are joined before the short lists are gone through.
+EARLY = 4
 #: Members of each list that all others are compared with first.
 HEADS = 4
 #: Size of the summary of a set that rules out most pairs without a look at the sets.
@@ -158,18 +162,21 @@ def _linked(percent: int):
     return run
 
 
-def _short_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, key, n): the listed shingles of each set that another set lists too, without the
-    k - 1 longest lists, where k is the least that any partner of the set guarantees."""
+def _shared_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, key, n, short, early): the listed shingles of each set that another set lists too.
+    ``short`` are all but the k - 1 longest lists, where k is the least that any partner of the set
+    guarantees; ``early`` are the first few in the common order. Other lists are left out."""
     n = F.col("n")
     need = F.floor((percent * n + 99) / 100)
     listed = n - need + F.greatest(F.lit(1), F.floor(n / 4))
     postings = sets.select("key", "n", F.explode(F.slice("shingles", F.lit(1), listed.cast("int"))).alias("shingle"))
     lengths = postings.groupBy("shingle").count().filter("count > 1")
     aside = F.greatest(F.lit(1), F.floor(need / 4)) - 1
-    longest = Window.partitionBy("key").orderBy(F.desc("count"), "shingle")
-    return (postings.join(lengths, "shingle").withColumn("rank", F.row_number().over(longest))
-            .filter(F.col("rank") > aside).select("shingle", "key", "n"))
+    of_set = Window.partitionBy("key")
+    return (postings.join(lengths, "shingle")
+            .withColumn("short", F.row_number().over(of_set.orderBy(F.desc("count"), "shingle")) > aside)
+            .withColumn("early", F.row_number().over(of_set.orderBy("shingle")) <= EARLY)
+            .filter("short OR early").select("shingle", "key", "n", "short", "early"))
 
 
 def _group_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -182,30 +189,43 @@ def _group_sets(sets: DataFrame, percent: int) -> DataFrame:
                  .select("a", "b", "set_a", "set_b"))
         return materialize(pairs.mapInArrow(_linked(percent), "a long, b long"))
 
-    lists = materialize(_short_lists(sets, percent).join(sets.select("key", "parity"), "key")
-                        .withColumn("root", F.col("key")))
+    lists = materialize(_shared_lists(sets, percent))
+    first = compare(_first_pairs(lists.filter("early"), sets, percent))
+    short = lists.filter("short").select("shingle", "key", "n", F.col("key").alias("root"))
+    lists = materialize(_regroup(short, first).join(sets.select("key", "parity"), "key"))
+
     one = F.struct("key", "n", "parity", "root")
     heads = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[
         F.min_by(one, F.xxhash64("key", F.lit(i))) for i in range(HEADS)])).alias("heads"))
     heads = heads.select("shingle", F.inline("heads"))
-    links = compare(_apart(lists, heads, percent))
-    lists = _regroup(lists, links)
+    second = compare(_apart(lists, heads, percent))
+    lists = materialize(_regroup(lists, second))
     rest = compare(_apart(lists, lists, percent))
-    return connected_components(links.unionByName(rest))
+    return connected_components(first.unionByName(second).unionByName(rest))
 
 
-def _apart(lists: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet in a list, are not known to be in one group, and may be linked by their
-    sizes and parity bits. Every shingle that only one set has flips one parity bit, so the bits
-    that differ never outnumber the shingles that differ."""
-    other = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "parity", "root")])
+def _may_link(percent: int) -> Column:
+    """Whether two sets may be linked by their sizes and parity bits. Every shingle that only one set
+    has flips one parity bit, so the bits that differ never outnumber the shingles that differ."""
     differ = sum((F.bit_count(F.get("parity", i).bitwiseXOR(F.get("parity_b", i))) for i in range(PARITY_BITS // 64)),
                  F.lit(0))
-    size = F.col("n") + F.col("n_b")
-    return lists.join(other, "shingle").filter(
-        (F.col("root") != F.col("root_b"))
-        & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-        & ((100 + percent) * differ <= (100 - percent) * size))
+    return ((100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+            & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("n_b"))))
+
+
+def _first_pairs(early: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each set with the smallest key of each of its early lists: a few pairs per set at most, so
+    their summaries are looked up instead of being carried in the lists."""
+    least = early.groupBy("shingle").agg(F.min("key").alias("key_b"))
+    pairs = early.join(least, "shingle").filter("key > key_b").select("key", "key_b").distinct()
+    summary = sets.select("key", "n", "parity")
+    return pairs.join(summary, "key").join(summary.toDF("key_b", "n_b", "parity_b"), "key_b").filter(_may_link(percent))
+
+
+def _apart(lists: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs that meet in a list, are not known to be in one group, and may be linked."""
+    other = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "parity", "root")])
+    return lists.join(other, "shingle").filter((F.col("root") != F.col("root_b")) & _may_link(percent))
 
 
 def _regroup(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -214,10 +234,9 @@ def _regroup(lists: DataFrame, links: DataFrame) -> DataFrame:
     roots = lists.select("key", "root").distinct()
     ends = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
     merged = connected_components(ends.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-    moved = lists.join(merged.toDF("root", "to"), "root", "left").select(
-        "shingle", "key", "n", "parity", F.coalesce("to", "root").alias("root"))
+    moved = lists.join(merged.toDF("root", "to"), "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to")
     still_open = moved.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-    return materialize(moved.join(still_open.filter("least < most").select("shingle"), "shingle"))
+    return moved.join(still_open.filter("least < most").select("shingle"), "shingle", "left_semi")
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
