@@ -170,3 +170,7 @@ def model_target_rows(players: DataFrame) -> DataFrame:
     targets = drop_incomplete(players.filter(F.col("Target") == 1), _TARGET_COMPLETE)
     return (targets.filter(F.col("Route") != PICK)
             .withColumn("route_category", route_category("Route", MODEL_DOUBLE_MOVE)))
+
+
+#: Every play column that the model frame depends on.
+MODEL_PLAY_COLUMNS = [*_PLAY_COMPLETE, "Attempt", "FumbleByPasser", "FumbleByRusher"]

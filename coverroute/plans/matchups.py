@@ -181,3 +181,76 @@ def route_depth_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The short and deep versions of each charted route against every coverage."""
     out = output_folder(spark, "route_depth_report", folder)
     return _written(spark, route_depth(scored_targets(spark, folder, out, keep=("ThrowDepth",))), out)
+
+
+# --- route concepts: two or three routes run together ---------------------------------------------------
+
+def _concepts(routes: Column) -> Column:
+    """All choices of two or three entries of a sorted array, each joined by '+', with their number."""
+    def after(i: Column) -> Column:
+        return F.slice(routes, i + 2, F.size(routes))
+
+    def named(n: int, *parts: Column) -> Column:
+        return F.struct(F.concat_ws("+", *parts).alias("concept"), F.lit(n).alias("routes"))
+
+    pairs = F.flatten(F.transform(routes, lambda x, i: F.transform(after(i), lambda y: named(2, x, y))))
+    triples = F.flatten(F.transform(routes, lambda x, i: F.flatten(F.transform(
+        after(i), lambda y, j: F.transform(after(i + j + 1), lambda z: named(3, x, y, z))))))
+    return F.array_distinct(F.concat(pairs, triples))
+
+
+def play_concepts(routes: DataFrame) -> DataFrame:
+    """(play key, concept, routes): every concept of each play, from its cleaned player rows. Repeated
+    rows count once; missing routes and the text ``NULL`` are no routes.
+
+    A route that stands more than three times adds nothing new, so a play never holds more entries than
+    three times the charted route names, however many rows it has."""
+    named = routes.distinct().filter(F.col("Route") != "NULL")
+    times = named.groupBy(*PLAY_KEY, "Route").agg(F.least(F.count(F.lit(1)), F.lit(3)).cast("int").alias("times"))
+    of_play = times.groupBy(*PLAY_KEY).agg(F.sort_array(F.flatten(F.collect_list(
+        F.array_repeat("Route", F.col("times"))))).alias("all"))
+    return of_play.select(*PLAY_KEY, F.inline(_concepts(F.col("all"))))
+
+
+def route_concepts(scored: DataFrame, concepts: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Concepts that stand on at least ``min_percent`` percent of all targets, against every coverage
+    they met. ``popularity`` ranks concepts of equally many routes by the targets they stand on."""
+    total = scored.count()
+    cells = scored.select(*PLAY_KEY, "CoverageScheme", "success", "coe").join(concepts, PLAY_KEY).groupBy(
+        "CoverageScheme", "concept", "routes").agg(
+            F.count(F.lit(1)).alias("n"), F.avg("success").alias("completion_rate"), F.avg("coe").alias("mean_coe"))
+    plays = cells.groupBy("concept", "routes").agg(F.sum("n").alias("plays")).filter(
+        100 * F.col("plays") >= min_percent * total)
+    popular = plays.withColumn("popularity", F.row_number().over(
+        Window.partitionBy("routes").orderBy(F.desc("plays"), "concept")))
+    return cells.join(popular, ["concept", "routes"]).select(
+        "CoverageScheme", "concept", "routes", "plays", "popularity", "n", "completion_rate", "mean_coe")
+
+
+def route_concept_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most popular route concepts and how far each beats expectation against each coverage."""
+    out = output_folder(spark, "route_concept_report", folder)
+    concepts = play_concepts(clean_routes(read_table(spark, folder, "skill_position_players")))
+    return _written(spark, route_concepts(scored_targets(spark, folder, out), concepts), out)
+
+
+# --- run fakes ----------------------------------------------------------------------------------------------
+
+def run_fake_effect(scored: DataFrame, players: DataFrame) -> DataFrame:
+    """Completions over expected with and without a run fake on the play, against every coverage.
+    ``gain`` is the difference; it and the mean of a side without targets are null."""
+    faked = players.filter(F.col("Route") == RUN_FAKE).select(*PLAY_KEY).distinct().withColumn("fake", F.lit(True))
+    fake = F.coalesce("fake", F.lit(False))
+
+    def side(test: Column, name: str) -> list[Column]:
+        return [F.count(F.when(test, 1)).alias(f"n_{name}"), F.avg(F.when(test, F.col("coe"))).alias(f"coe_{name}")]
+
+    return (scored.join(faked, PLAY_KEY, "left").groupBy("CoverageScheme")
+            .agg(*side(fake, "fake"), *side(~fake, "plain"))
+            .withColumn("gain", F.col("coe_fake") - F.col("coe_plain")))
+
+
+def play_action_coe_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a run fake opens the routes behind it, per coverage."""
+    return _report("play_action_coe", lambda scored: run_fake_effect(
+        scored, read_table(spark, folder, "skill_position_players")), spark, folder)

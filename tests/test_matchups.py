@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import mean
 
 import numpy as np
@@ -179,3 +180,46 @@ def test_depth_versions_split_at_the_lower_median(scored, targets):
     assert {tuple(r[:3]) for r in got} == want.keys() and want
     for r in got:
         assert tuple(r[4:]) == tuple(pytest.approx(mean(x)) for x in zip(*want[tuple(r[:3])]))
+
+
+def test_concepts_are_all_choices_of_two_or_three_routes(spark, scored, targets):
+    rng = random.Random(9)
+    plays = sorted({r[:2] for r in targets})[5:]  # the first plays have no routes at all
+    names = ["Curl", "Slant", "Sluggo", "curl", None, "NULL"]
+    data = [(*p, i, rng.choice(names)) for p in plays for i in range(rng.randint(0, 5))]
+    data += data[:200] + [(*plays[0], 50 + i, "Curl") for i in range(40)]  # repeated rows, and one very long play
+    df = spark.createDataFrame(data, "GameID long, EventID long, PlayerId long, Route string")
+    beside = defaultdict(list)
+    for game, event, _, route in set(data):
+        if route not in (None, "NULL"):
+            beside[game, event].append(route)
+    want, total = defaultdict(list), Counter()
+    for r in targets:
+        routes = sorted(beside[r[:2]])
+        for concept in {c for k in (2, 3) for c in combinations(routes, k)}:
+            want[r[3], "+".join(concept), len(concept)].append((r[9], coe(r)))
+            total["+".join(concept), len(concept)] += 1
+    kept = {c: n for c, n in total.items() if 100 * n >= 5 * len(targets)}
+    assert 0 < len(kept) < len(total)
+    got = matchups.route_concepts(scored, matchups.play_concepts(df), 5).collect()
+    assert {tuple(r[:3]) for r in got} == {k for k in want if k[1:] in kept}
+    for r in got:
+        ranked = sorted((c for c in kept if c[1] == r.routes), key=lambda c: (-kept[c], c))
+        assert (r.plays, r.popularity) == (kept[r.concept, r.routes], ranked.index((r.concept, r.routes)) + 1)
+        cell = want[tuple(r[:3])]
+        assert (r.n, *r[6:]) == (len(cell), *(pytest.approx(mean(x)) for x in zip(*cell)))
+
+
+def test_run_fakes_split_the_targets_of_a_coverage(spark, scored, targets):
+    schema = "GameID long, EventID long, Route string"
+    plays = sorted({r[:2] for r in targets})
+    faked = {p for p in plays[::3] if p not in {r[:2] for r in targets if r[3] == "NULL"}}
+    players = spark.createDataFrame([(*p, "Run Fake") for p in faked] * 2 + [(*p, None) for p in plays], schema)
+    got = {r.CoverageScheme: r for r in matchups.run_fake_effect(scored, players).collect()}
+    assert got.keys() == {r[3] for r in targets}
+    for cover, r in got.items():
+        sides = [[coe(t) for t in targets if t[3] == cover and (t[:2] in faked) == side] for side in (True, False)]
+        means = [pytest.approx(mean(s)) if s else None for s in sides]
+        assert (r.n_fake, r.coe_fake, r.n_plain, r.coe_plain) == (len(sides[0]), means[0], len(sides[1]), means[1])
+        assert r.gain == (pytest.approx(mean(sides[0]) - mean(sides[1])) if sides[0] else None)
+    assert got["NULL"].gain is None
