@@ -1,5 +1,6 @@
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from coverroute.llm import jobs
 from coverroute.llm.common_lines import drop_common_lines
@@ -49,3 +50,29 @@ def test_the_limit_grows_with_the_host(spark):
         left = "\n".join(r.text for r in drop_common_lines(docs).collect())
         assert "subscribe" not in left, size
         assert left.count("see below") == len(range(0, size, 30)), size
+
+
+def test_removed_lines_match_plain_counts(spark):
+    rng = random.Random(3)
+    lines = ["Sign up  now", "SIGN up now ", "see also", "\tread more", "", "  ", "home", "about us today"]
+    rows = [(i, "\n".join([*rng.sample(lines, rng.randint(0, 4)), *[f"line {rng.randrange(400)} of its own"] * rng.randint(0, 2)]),
+             rng.choice(["a", "a", "b", None])) for i in range(500)]
+    rows += [(1000 + i, *rows[7][1:]) for i in range(80)]  # copies of one document
+
+    def key(line):
+        return re.sub(r"[\x20\x09-\x0D]+", " ", line).strip(" ").lower()
+
+    holders, hosts = defaultdict(set), defaultdict(set)
+    for _, text, host in rows:
+        for line in filter(None, map(key, text.split("\n"))):
+            holders[host, line].add(text)
+            hosts[host].add(text)
+    common = {k for k, texts_ in holders.items() if len(texts_) > 20 and len(texts_) > 0.3 * len(hosts[k[0]])}
+    assert 0 < len(common) < len(holders)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in drop_common_lines(docs, max_documents=20, max_share=0.3, max_lost=0.5).collect()}
+    for i, text, host in rows:
+        gone = [line for line in text.split("\n") if (host, key(line)) in common]
+        left = "\n".join(line for line in text.split("\n") if (host, key(line)) not in common)
+        lost = sum(map(len, gone))
+        assert (got[i].text, got[i].lost_chars, got[i].depleted) == (left, lost, lost > 0.5 * len(text)), text

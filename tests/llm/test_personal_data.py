@@ -1,8 +1,11 @@
 import hashlib
+import random
 import re
+from collections import defaultdict
+from statistics import mean
 
 from coverroute.llm import jobs
-from coverroute.llm.personal_data import find_personal_data
+from coverroute.llm.personal_data import find_personal_data, trusted_strings
 from tests.llm import texts
 
 # Made-up personal data, for these tests only.
@@ -61,3 +64,28 @@ def test_labels_that_begin_a_line_are_contexts(spark):
              for r in find_personal_data(docs).collect()}
     assert found.pop(100) == [(9, 21)] and found.pop(101) == [(21, 29)]
     assert not any(found.values())
+
+
+def test_trust_spreads_as_in_plain_python(spark):
+    rng = random.Random(7)
+    known = {f"id{i}": i % 3 > 0 for i in range(120)}  # made-up strings, two thirds known by their form
+    rows = [(f"pattern {p}", s, known[s]) for p in range(12) for s in rng.sample(sorted(known), rng.randint(3, 60))
+            if known[s] or rng.random() < p / 12]
+    found = spark.createDataFrame(rows + rows[:100], "pattern string, string string, seed boolean")
+    for rounds in (0, 1, 3):
+        trust = {(p, s): float(seed) for p, s, seed in rows}
+
+        def of_patterns():
+            by_pattern = defaultdict(list)
+            for (p, _), t in trust.items():
+                by_pattern[p].append(t)
+            return {p: sum(t) / (len(t) + 1) for p, t in by_pattern.items()}
+
+        for _ in range(rounds):
+            patterns, introduced = of_patterns(), defaultdict(list)
+            for p, s in trust:
+                introduced[s].append(patterns[p])
+            trust = {(p, s): 1.0 if known[s] else mean(introduced[s]) for p, s in trust}
+        good = {p for p, t in of_patterns().items() if t >= 0.8 and sum(q == p and known[s] for q, s in trust) >= 5}
+        want = {(p, s) for p, s in trust if p in good and not known[s]}
+        assert {tuple(r) for r in trusted_strings(found, rounds, 0.8, 5).collect()} == want and want

@@ -1,9 +1,11 @@
 import random
+from itertools import product
+from math import prod
 
 import pyarrow as pa
 
 from coverroute.llm import jobs
-from coverroute.llm.quality_model import ACCEPT, REJECT, RULES, classify_quality, vote_patterns
+from coverroute.llm.quality_model import ABSTAIN, ACCEPT, REJECT, RULES, classify_quality, estimate_labels, vote_patterns
 from tests.llm import texts
 
 
@@ -63,3 +65,23 @@ def test_odd_rows_have_a_verdict(spark, tmp_path):
     good_only = spark.createDataFrame([(1, texts.prose(1, 60)), (2, None)], "doc_id long, text string")
     assert {r.doc_id: r.accepted for r in classify_quality(good_only).collect()} == {1: True, 2: False}
     assert classify_quality(good_only.limit(0)).count() == 0
+
+
+def test_estimated_labels_equal_those_of_the_true_accuracies():
+    """Vote counts drawn from heuristics of known accuracy give the labels that Bayes' rule gives with
+    these accuracies, though the estimation never sees them."""
+    rng = random.Random(6)
+    good_share = 0.8
+    # made-up chances of each vote for good and for bad documents
+    votes = [({ACCEPT: a, REJECT: 0.02, ABSTAIN: 0.98 - a}, {ACCEPT: 0.1, REJECT: r, ABSTAIN: 0.9 - r})
+             for a, r in ((rng.uniform(0.5, 0.9), rng.uniform(0.3, 0.8)) for _ in RULES)]
+    counts, want = {}, {}
+    for pattern in product((REJECT, ACCEPT, ABSTAIN), repeat=len(RULES)):
+        good, bad = (share * prod(v[side][x] for v, x in zip(votes, pattern))
+                     for side, share in ((0, good_share), (1, 1 - good_share)))
+        key = sum(x * 3 ** i for i, x in enumerate(pattern))
+        counts[key], want[key] = round((good + bad) * 10**8), good / (good + bad)
+    got = estimate_labels(counts)
+    total = sum(counts.values())
+    assert sum(n * abs(got[k] - want[k]) for k, n in counts.items()) / total < 0.002
+    assert abs(sum(n * got[k] for k, n in counts.items()) / total - good_share) < 0.002

@@ -1,5 +1,6 @@
 import zlib
-from math import comb
+from collections import Counter
+from math import comb, sqrt
 
 from pyspark.sql import functions as F
 
@@ -54,3 +55,15 @@ def test_several_sorted_pieces_and_files_keep_every_row(spark, tmp_path):
     write_shards(sharded, f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out").select("id").distinct().count() == 1000
     assert shuffle_into_shards(rows.limit(0), 3).count() == 0
+
+
+def test_places_are_as_uneven_as_in_a_uniform_shuffle(spark):
+    """Where rows of one stretch of the input land: neither clustered nor dealt too evenly."""
+    rows, shards, stretches, parts = 24_000, 6, 10, 5
+    placed = shuffle_into_shards(spark.range(rows, numPartitions=7), shards, rows_per_sort=1000).collect()
+    cells = Counter((r.id * stretches // rows, r.shard, r.slot * parts * shards // rows) for r in placed)
+    expected = rows / (stretches * shards * parts)
+    chi = sum((cells[i, s, k] - expected) ** 2 / expected
+              for i in range(stretches) for s in range(shards) for k in range(parts))
+    free = (stretches - 1) * (shards * parts - 1)
+    assert abs(chi - free) < 4 * sqrt(2 * free)
