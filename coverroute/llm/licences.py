@@ -1,10 +1,11 @@
 """Finding licence notices in texts by a positional index of rare words.
 
 The index holds, for every word of some well-known notices, at which places of which notice it
-stands. How rare a word is gets counted over all documents. For each document that may hold a
-notice, all licence words it contains are looked up; words of one notice that stand at the same
-distances as in the notice vote for the same starting point, weighted by rarity. A notice with
-enough votes is reported if the document also contains its mandatory key phrase.
+stands. How rare a word is gets counted over all documents. In each document that may hold a
+notice, the rarest of the notice's words that it contains are looked up: every place of one says
+where the notice would have to start. Words that stand at the same distances as in the notice vote
+for the same start, weighted by rarity. A start with enough votes is reported if the document also
+contains the notice's mandatory key phrase.
 
 Only documents with some key phrase are looked at word by word; no other can be reported.
 
@@ -20,7 +21,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverroute.llm.rows import pack, unpack
@@ -54,6 +55,9 @@ NOTICES = [
 #: Words too common in any text to point at a notice.
 COMMON = set("a all and any are as by can for in is it may no of or that the this to use with you".split())
 
+#: Rarest words of a notice in a document that tell where it may start.
+ANCHORS = 3
+
 WORD_SIGN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -124,9 +128,11 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     weights = index.groupBy("notice").agg(F.sum("rarity").alias("weight"))
     labels = F.array(*[F.lit(label) for label, *_ in NOTICES])
+    rarest = Window.partitionBy("id", "notice").orderBy(F.desc("rarity"), "word")
     votes = (suspects.join(index, "word").filter(F.get("has_key", "notice"))
+             .withColumn("anchor", F.dense_rank().over(rarest) <= ANCHORS)
              .groupBy("id", "notice", (F.col("at") - F.col("place")).alias("start"))
-             .agg(F.sum("rarity").alias("found")))
+             .agg(F.sum("rarity").alias("found"), F.bool_or("anchor").alias("anchored")).filter("anchored"))
     found = (votes.join(weights, "notice").withColumn("score", F.least(F.lit(1.0), F.col("found") / F.col("weight")))
              .filter(F.col("score") >= least_score).groupBy("id")
              .agg(F.sort_array(F.collect_set(F.get(labels, "notice"))).alias("licences"),

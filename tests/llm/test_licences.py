@@ -1,7 +1,11 @@
+import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from coverroute.llm import jobs
-from coverroute.llm.licences import NOTICES, PHRASES, scan_licences
+from coverroute.llm.licences import ANCHORS, NOTICES, PHRASES, scan_licences, word_index
 from tests.llm import texts
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -48,3 +52,37 @@ def test_every_notice_of_a_long_list_is_found(spark):
     found = {r.doc_id: (r.licences, r.licence_score) for r in scan_licences(docs).collect()}
     assert found[1][0] == sorted({label for label, *_ in NOTICES}) and found[1][1] > 0.999
     assert found[2] == ([], 0)
+
+
+def test_scores_match_plain_votes(spark):
+    """Notices with words left out or moved, against votes counted place by place."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(60):
+        _, notice, key = NOTICES[i % len(NOTICES)]
+        words = [w for w in notice.split() if w.lower() in key.split() or rng.random() > rng.choice([0, 0.1, 0.4])]
+        if i % 4 == 3:
+            words.insert(rng.randrange(len(words)), "really")
+        rows.append((i, f"{texts.prose(i, 20)} {' '.join(words)} {texts.prose(i + 99, 20)} {rng.choice(notice.split())}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = defaultdict(list)
+    for r in word_index(docs).collect():
+        index[r.notice].append((r.word, r.place, r.rarity))
+    scores = {}
+    for i, text in rows:
+        words = re.findall(WORD, text.lower())
+        for n, entries in index.items():
+            if NOTICES[n][2] not in " ".join(words):
+                continue
+            present = sorted({(-rarity, w) for w, _, rarity in entries if w in words})[:ANCHORS]
+            starts = {at - place for w, place, _ in entries if (w in {a for _, a in present})
+                      for at, x in enumerate(words) if x == w}
+            whole = sum(rarity for *_, rarity in entries)
+            scores[i, n] = max(sum(rarity for w, place, rarity in entries if 0 <= start + place < len(words)
+                                   and words[start + place] == w) for start in starts) / whole
+    for r in scan_licences(docs).collect():
+        good = {n: x for (i, n), x in scores.items() if i == r.doc_id and x >= 0.7}
+        assert r.licences == sorted({NOTICES[n][0] for n in good}), r
+        assert r.licence_score == pytest.approx(max(good.values(), default=0))
+    best = [max(x for (i, _), x in scores.items() if i == k) for k in {i for i, _ in scores}]
+    assert min(best) < 0.7 < max(best)
