@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: Texts are encoded in slices of about this many bytes, which bounds memory; larger slices share
 #: more words.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 WORDS_PER_STEP = 200_000
 
 
