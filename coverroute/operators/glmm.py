@@ -27,6 +27,9 @@ How the work is split
 * Several independent fits (one per value of a group column, e.g. per season) share every
   pass: statistics are keyed by group.
 
+A row may also belong to several levels of one factor, each as often as a count column says
+(``PairEffects``): its entries in ``Z`` are then those counts instead of a single 1.
+
 The number of levels is bounded (``max_levels``) because the driver solves a dense system;
 the row count is not.
 """
@@ -37,7 +40,7 @@ import json
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -56,6 +59,20 @@ INTERCEPT = "(Intercept)"
 UNBOUNDED_ERROR = 100.0
 #: A factor whose random intercepts have no larger standard deviation counts as having none.
 NO_SPREAD = 1e-3
+#: A fit isn't done while a pass still changes the deviance by more than this.
+LEAST_GAIN = 1e-3
+
+
+@dataclass(frozen=True)
+class PairEffects:
+    """A random effect for each pair of a level of ``factor``, one of the random columns, and a column of
+    ``counts``. It enters a row's log-odds as often as that column says; all pairs share one variance."""
+    name: str
+    factor: str
+    counts: Sequence[str]
+
+    def level(self, factor_level: str, column: str) -> str:
+        return f"{factor_level}:{column}"
 
 
 @dataclass
@@ -114,10 +131,11 @@ def _stats_size(D: int) -> int:
 
 def _pass_function(layout_dims: tuple, params: dict, hinv: dict | None):
     """The per-partition function: partial sufficient statistics per group."""
-    n_num, cat_offsets, rnd_offsets, P, Q = layout_dims
+    n_num, cat_offsets, rnd_offsets, P, Q, paired, n_counts = layout_dims
     D = P + Q
     iu = np.triu_indices(D)
-    n_cat, n_rnd = len(cat_offsets), len(rnd_offsets)
+    n_cat, n_rnd = len(cat_offsets), len(rnd_offsets) - (n_counts > 0)
+    first_rnd, first_count = 1 + n_num + n_cat, 1 + n_num + n_cat + n_rnd
 
     def run(batches):
         acc: dict[int, dict] = {}
@@ -126,7 +144,8 @@ def _pass_function(layout_dims: tuple, params: dict, hinv: dict | None):
             g_all = cols[0].astype(np.int64)
             num = [c.astype(np.float64) for c in cols[1:1 + n_num]]
             cat = [c.astype(np.int64) for c in cols[1 + n_num:1 + n_num + n_cat]]
-            rnd = [c.astype(np.int64) for c in cols[1 + n_num + n_cat:1 + n_num + n_cat + n_rnd]]
+            rnd = [c.astype(np.int64) for c in cols[first_rnd:first_count]]
+            counts = [c.astype(np.float64) for c in cols[first_count:first_count + n_counts]]
             trials = cols[-2].astype(np.float64)
             succ = cols[-1].astype(np.float64)
             for gv in np.unique(g_all):
@@ -135,10 +154,10 @@ def _pass_function(layout_dims: tuple, params: dict, hinv: dict | None):
                 a = acc.setdefault(int(gv), {"M": np.zeros((D, D)), "Cr": np.zeros(D),
                                              "Cn": np.zeros(D), "Cc": np.zeros(D),
                                              "sc": np.zeros(_N_SCALARS)})
-                # Each row of C = [X Z] has K = 1 + numerics + factors non-zero entries, so
+                # Each row of C = [X Z] has K = 1 + numerics + factors + counts entries, so
                 # the statistics are built from (position, value) pairs with bincount: work
                 # per row grows with K^2, not with the number of columns D^2.
-                K = 1 + n_num + n_cat + n_rnd
+                K = first_count + n_counts
                 chunk = max(1, 4_000_000 // (K * K))
                 for start in range(0, len(sel), chunk):
                     rows = sel[start:start + chunk]
@@ -152,7 +171,10 @@ def _pass_function(layout_dims: tuple, params: dict, hinv: dict | None):
                     for j in range(n_cat):
                         pos[:, 1 + n_num + j] = cat_offsets[j] + cat[j][rows]
                     for k in range(n_rnd):
-                        pos[:, 1 + n_num + n_cat + k] = P + rnd_offsets[k] + rnd[k][rows]
+                        pos[:, first_rnd + k] = P + rnd_offsets[k] + rnd[k][rows]
+                    for j in range(n_counts):
+                        pos[:, first_count + j] = P + rnd_offsets[-1] + rnd[paired][rows] * n_counts + j
+                        val[:, first_count + j] = counts[j][rows]
                     n_t, s_t = trials[rows], succ[rows]
                     eta = np.sum(val * gamma[pos], axis=1)
                     mu = 0.5 * (1.0 + np.tanh(0.5 * eta))
@@ -167,13 +189,12 @@ def _pass_function(layout_dims: tuple, params: dict, hinv: dict | None):
                     a["Cn"] += np.bincount(flat, weights=(val * n_t[:, None]).ravel(), minlength=D)
                     if hinv is not None and n_rnd:
                         H = hinv[int(gv)]
-                        rpos = pos[:, 1 + n_num + n_cat:]
+                        level = pos[:, first_rnd:] - P
+                        share = val[:, first_rnd:] * lam[level]
                         h = np.zeros(m)
-                        for k in range(n_rnd):
-                            lk = rpos[:, k] - P
-                            for k2 in range(n_rnd):
-                                l2 = rpos[:, k2] - P
-                                h += lam[lk] * lam[l2] * H[lk, l2]
+                        for k in range(n_rnd + n_counts):
+                            for k2 in range(n_rnd + n_counts):
+                                h += share[:, k] * share[:, k2] * H[level[:, k], level[:, k2]]
                         c = h * w * (1.0 - 2.0 * mu)
                         a["Cc"] += np.bincount(flat, weights=(val * c[:, None]).ravel(), minlength=D)
                     ll = s_t * eta - n_t * np.logaddexp(0.0, eta)
@@ -453,9 +474,11 @@ class MixedLogit:
     #: Also done when a pass changes the deviance by less than this share: the estimate of a level
     #: whose plays all ended the same way drifts forever, without any effect on the fit.
     deviance_tol: float = 1e-9
+    pairs: PairEffects | None = None
 
     def _model_columns(self) -> list[str]:
-        return [*self.numeric, *self.categorical, *self.random, self.label]
+        counts = self.pairs.counts if self.pairs else []
+        return [*self.numeric, *self.categorical, *self.random, *counts, self.label]
 
     def fit(self, df: DataFrame) -> "MixedLogitModel":
         spark = df.sparkSession
@@ -493,9 +516,15 @@ class MixedLogit:
             levels[row["f"]].append(row["v"])
         for c in levels:
             levels[c].sort()
+        random, random_levels = list(self.random), [levels[c] for c in self.random]
+        counts = list(self.pairs.counts) if self.pairs else []
+        if self.pairs:
+            random.append(self.pairs.name)
+            random_levels.append([self.pairs.level(lv, c) for lv in levels[self.pairs.factor] for c in counts])
         layout = Layout(list(self.numeric), list(self.categorical),
-                        [levels[c] for c in self.categorical], list(self.random),
-                        [levels[c] for c in self.random])
+                        [levels[c] for c in self.categorical], random, random_levels)
+        if layout.Q > self.max_levels:
+            raise ValueError(f"more than {self.max_levels} random effects; the dense solve is sized for fewer")
         groups = levels[self.group] if self.group else ["all"]
         if not groups:
             raise ValueError("no complete rows to fit")
@@ -510,6 +539,7 @@ class MixedLogit:
             *[F.col(c).alias(f"_x{i}") for i, c in enumerate(self.numeric)],
             *[index_of(c, levels[c]).cast("int").alias(f"_c{i}") for i, c in enumerate(self.categorical)],
             *[index_of(c, levels[c]).cast("int").alias(f"_r{i}") for i, c in enumerate(self.random)],
+            *[F.col(c).alias(f"_k{i}") for i, c in enumerate(counts)],
             "_n", "_s")
         states = {i: _GroupState(layout) for i in range(len(groups))}
         self._optimise(spark, patterns, layout, states)
@@ -519,7 +549,8 @@ class MixedLogit:
                   with_hinv: bool) -> dict[int, _Stats]:
         params = {g: (states[g].gamma, states[g].lam_levels()) for g in active}
         hinv = {g: states[g].hinv for g in active} if with_hinv else None
-        dims = (len(layout.numeric), layout.cat_offsets, layout.rnd_offsets, layout.P, layout.Q)
+        paired = (self.random.index(self.pairs.factor), len(self.pairs.counts)) if self.pairs else (0, 0)
+        dims = (len(layout.numeric), layout.cat_offsets, layout.rnd_offsets, layout.P, layout.Q, *paired)
         fn = _pass_function(dims, params, hinv)
         src = patterns if len(active) == len(states) else patterns.filter(F.col("_g").isin(*active))
         sums = (src.mapInArrow(fn, _PASS_SCHEMA)
@@ -564,7 +595,8 @@ class MixedLogit:
                 change = abs(deviance - before) / (1 + abs(deviance))
                 if s.phase == "pql" and not first and (step < 1e-4 or change < 1e3 * self.deviance_tol):
                     s.phase = "laplace"
-                elif s.phase == "laplace" and (step < self.tol or change < self.deviance_tol):
+                elif s.phase == "laplace" and (step < self.tol or (
+                        change < self.deviance_tol and abs(deviance - before) < LEAST_GAIN)):
                     s.converged, s.status = True, "converged"
                 if not s.converged:
                     still.append(g)
@@ -692,7 +724,7 @@ class MixedLogitModel:
         """The smallest unseen level of each categorical or random column, in model column
         order (one small aggregation)."""
         aggs, cols = [], []
-        for c in [*self.layout.categorical, *self.layout.random]:
+        for c in [*self.layout.categorical, *self.estimator.random]:
             known = self.known_levels(c, group)
             x = F.col(c).cast("string")
             aggs.append(F.min(F.when(x.isNotNull() & ~F.coalesce(x.isin(*known), F.lit(False)), x)).alias(c))
@@ -728,9 +760,16 @@ class MixedLogitModel:
             # levels without a coefficient (the reference level) have effect 0
             table = {lv: float(est.get((c, lv), 0.0)) for lv in self.known_levels(c, group)}
             eta = eta + lookup(c, table)
-        for c in self.layout.random:
+        for c in self.estimator.random:
             sub = rnd[rnd["term"] == c]
             eta = eta + lookup(c, dict(zip(sub["level"], sub["estimate"])))
+        if pairs := self.estimator.pairs:
+            sub = rnd[rnd["term"] == pairs.name]
+            effects = dict(zip(sub["level"], sub["estimate"]))
+            # A pair that never occurred in fitting has the mean effect, 0.
+            for c in pairs.counts:
+                table = {lv: effects.get(pairs.level(lv, c), 0.0) for lv in self.known_levels(pairs.factor, group)}
+                eta = eta + lookup(pairs.factor, table) * F.col(c).cast("double")
         return eta
 
     def transform(self, df: DataFrame, output: str = "pred", new_levels: str = "error",
@@ -762,7 +801,8 @@ class MixedLogitModel:
                 "estimator": {"numeric": list(self.estimator.numeric),
                               "categorical": list(self.estimator.categorical),
                               "random": list(self.estimator.random),
-                              "label": self.estimator.label, "group": self.estimator.group},
+                              "label": self.estimator.label, "group": self.estimator.group,
+                              "pairs": asdict(self.estimator.pairs) if self.estimator.pairs else None},
                 "fit": self.fit.to_dict(orient="records"), "known": self.extra["known"]}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode(mode).text(f"{path}/meta")
@@ -777,7 +817,8 @@ class MixedLogitModel:
         lay = meta["layout"]
         layout = Layout(lay["numeric"], lay["categorical"], lay["cat_levels"], lay["random"],
                         lay["rnd_levels"])
-        est = MixedLogit(**meta["estimator"])
+        pairs = meta["estimator"].pop("pairs", None)
+        est = MixedLogit(**meta["estimator"], pairs=PairEffects(**pairs) if pairs else None)
         fixed = spark.read.parquet(f"{path}/fixed").toPandas()
         fixed["level"] = fixed["level"].astype(object).where(fixed["level"].notna(), None)
         return cls(est, layout, meta["groups"], fixed,

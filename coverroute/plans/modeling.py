@@ -25,9 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverroute.functions.columns import binary_log_loss, inverse_logit
-from coverroute.operators.glmm import MixedLogit, MixedLogitModel
+from coverroute.functions.taxonomy import MODEL_DOUBLE_MOVE, SUPPORT_CATEGORIES
+from coverroute.operators.glmm import MixedLogit, MixedLogitModel, PairEffects
 from coverroute.operators.metrics import log_loss_summary, ranked_value, with_rank
+from coverroute.operators.reshape import pivot_counts
 from coverroute.operators.sampling import assign_split
+from coverroute.operators.separation import terms_without_estimate
 from coverroute.plans import reports
 from coverroute.plans.frames import (clean_routes, model_frame, play_min_season,
                                      route_combinations, standin_pred)
@@ -152,6 +155,61 @@ def specific_route_effects_job(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def supporting_route_effects(frame: DataFrame, routes: DataFrame) -> tuple[DataFrame, MixedLogitModel]:
+    """How much each supporting route raises or lowers the chance of completing each target route.
+
+    The base model with a random effect for every pair of a target and a supporting category, which a play
+    has as often as it has such supporting routes. ``frame`` is the model frame, ``routes`` the cleaned
+    routes. One row per pair that occurs: ``n`` plays with it, its ``effect`` in log-odds and ``cond_sd``.
+    Plays without a supporting route take part without such an effect; those with six uncategorised
+    supporting routes, which were hardly charted, are left out.
+    """
+    support = pivot_counts(routes.filter(F.col("Target") == 0), PLAY_KEY, "route_category", SUPPORT_CATEGORIES)
+    rows = materialize(fitted_rows(frame).join(support, PLAY_KEY, "left").fillna(0, list(SUPPORT_CATEGORIES))
+                       .filter(F.col("Other") != 6))
+    pairs = PairEffects("supporting_route", "route_category", list(SUPPORT_CATEGORIES))
+    model = MixedLogit(BASE_NUMERIC, CATEGORICAL, BASE_RANDOM, label="success", pairs=pairs).fit(rows)
+    counts = (rows.groupBy("route_category").agg(*[F.count_if(F.col(c) > 0).alias(c) for c in SUPPORT_CATEGORIES])
+              .unpivot("route_category", list(SUPPORT_CATEGORIES), "Supporting_Route", "n").filter("n > 0"))
+    effects = model.random_effects(frame.sparkSession).filter(F.col("term") == pairs.name)
+    result = counts.join(effects, F.concat_ws(":", "route_category", "Supporting_Route") == F.col("level")).select(
+        F.when(F.col("route_category") == MODEL_DOUBLE_MOVE, "DoubleMove").otherwise(F.col("route_category")).alias("target_route"),
+        "Supporting_Route", "n", F.col("estimate").alias("effect"), "cond_sd")
+    return result, model
+
+
+def supporting_route_effects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects of supporting routes on each target route; the model is stored with its status."""
+    routes = clean_routes(read_table(spark, folder, "skill_position_players"))
+    result, model = supporting_route_effects(_frame(spark, folder), routes)
+    model.save(spark, f"{output_folder(spark, 'supporting_route_effects', folder)}/model")
+    log.info("supporting_route_effects: %s", model.status)
+    return result
+
+
+#: The fixed terms of the base model in the order in which a term may repeat earlier ones.
+FIXED_TERMS = ["Down", "ToGo", "SideOfField", "StartYard", "Shotgun", "DropType", "FastMotion"]
+
+
+def fit_status_by_season(frame: DataFrame) -> DataFrame:
+    """Which seasons' effects can be compared: for the base model of every season its rows, whether and
+    after how many passes it converged, the log-likelihood reached, and the fixed terms without a finite
+    estimate. ``frame`` is the model frame with a Season; it is read several times."""
+    rows = fitted_rows(frame)
+    fit = base_model(group="Season").fit(rows).fit
+    missing = terms_without_estimate(rows, FIXED_TERMS, CATEGORICAL, "success", "Season")
+    status = [(int(r.group), int(r.rows), r.status == "converged", int(r.passes), -r.deviance / 2, missing.get(r.group, []))
+              for r in fit.itertuples(index=False)]
+    return frame.sparkSession.createDataFrame(
+        status, "Season int, rows long, converged boolean, passes int, log_likelihood double, no_estimate array<string>")
+
+
+def fit_status_by_season_job(spark: SparkSession, folder: str) -> DataFrame:
+    plays = read_table(spark, folder, "play_by_play")
+    frame = with_play_season(model_frame(plays, read_table(spark, folder, "skill_position_players")), plays)
+    return fit_status_by_season(materialize(frame))
+
+
 # --- summary -----------------------------------------------------------------------------
 
 def _normal_two_sided_p(z: float) -> float | None:

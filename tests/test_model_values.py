@@ -53,6 +53,11 @@ class Dense:
         est = model.estimator
         X, blocks, names, self.levels = ref.design(df, est.numeric, est.categorical, est.random)
         pick = (lambda t: t) if group is None else (lambda t: t[t["group"] == group])
+        if pairs := est.pairs:
+            of = {pairs.level(lv, c): (df[pairs.factor] == lv) * df[c] for lv in sorted(df[pairs.factor].unique()) for c in pairs.counts}
+            of = {name: counts for name, counts in of.items() if counts.any()}
+            blocks.append(np.column_stack(list(of.values())).astype(float))
+            self.levels.append([(pairs.name, name) for name in of])
         fixed = {(r.term, r.level): r for r in pick(model.fixed).itertuples()}
         self.beta = np.array([fixed[n].estimate for n in names])
         self.errors = np.array([fixed[n].std_error for n in names])
@@ -170,6 +175,52 @@ def test_route_effects_within_their_category(frame, rows):
         assert r.cond_sd == pytest.approx(spread["Route", r.Route], abs=1e-3) and r.cond_sd <= dense.theta[-1] + 1e-9
 
 
+def test_effects_of_supporting_routes(spark, frame):
+    """Made-up supporting routes: up to four per play; a crossing route beside a short target helps."""
+    rng = np.random.default_rng(8)
+    plays = frame.assign(route_category=frame["route_category"].replace("Vertical", "Double Move"))
+    routes = [(int(e) // 20, int(e), 0, str(c)) for e in plays["EventID"][5:]
+              for c in rng.choice(["Short", "Crossing", "Other"], rng.integers(0, 5))]
+    routes += [(int(e) // 20, int(e), 0, "Other") for e in range(5) for _ in range(6)]  # hardly charted
+    support = pd.DataFrame(routes, columns=["GameID", "EventID", "Target", "route_category"])
+    counts = support.groupby(["EventID", "route_category"]).size().unstack(fill_value=0)
+    plays = plays.join(counts, on="EventID").fillna({c: 0 for c in counts}).assign(Vertical=0, Interior=0, Screen=0, DoubleMove=0)
+    helped = (plays["route_category"] == "Short") & (rng.uniform(size=len(plays)) < 0.3 * plays["Crossing"])
+    plays["success"] = np.where(helped, 1, plays["success"])
+    result, model = modeling.supporting_route_effects(spark.createDataFrame(plays[frame.columns]), spark.createDataFrame(support))
+    used = plays[plays["Other"] != 6].reset_index(drop=True)
+    dense = Dense(used, model)
+    dense.check_fit()
+    assert model.status == {"all": "converged"} and dense.theta[-1] > 0.05
+    spread = dict(zip(dense.effects, dense.lam * np.sqrt(np.diag(dense.inverse_curvature()[1]))))
+    got = {(r.target_route, r.Supporting_Route): r for r in result.collect()}
+    assert set(got) == {(t, s) for t in ("Short", "Crossing", "DoubleMove") for s in ("Short", "Crossing", "Other")}
+    for (target, beside), r in got.items():
+        target = target.replace("DoubleMove", "Double Move")
+        key = "supporting_route", f"{target}:{beside}"
+        assert r.n == ((used["route_category"] == target) & (used[beside] > 0)).sum()
+        assert (r.effect, r.cond_sd) == (pytest.approx(dense.effects[key], abs=1e-3), pytest.approx(spread[key], abs=1e-3))
+        assert r.cond_sd <= dense.theta[-1] + 1e-9
+    # A stored model scores plays as the dense effects do.
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/pair_model"
+    model.save(spark, path)
+    scored = type(model).load(spark, path).transform(spark.createDataFrame(used)).select("EventID", "pred").collect()
+    assert {r.EventID: r.pred for r in scored} == pytest.approx(dict(zip(used["EventID"], dense.pred)), abs=1e-4)
+
+
+def test_status_of_every_season(spark):
+    """Made up: in 2020 every RPO is completed and nobody is in motion."""
+    plain, odd = made_up_frame(5, 900).assign(Season=2019), made_up_frame(6, 700).assign(Season=2020, FastMotion=0)
+    odd.loc[odd["DropType"] == "RPO", "success"] = 1
+    both = spark.createDataFrame(pd.concat([plain, odd])).cache()
+    got = {r.Season: r for r in modeling.fit_status_by_season(both).collect()}
+    assert {s: (r.rows, r.converged, r.no_estimate) for s, r in got.items()} == {
+        2019: (900, True, []), 2020: (700, True, ["DropType=RPO", "FastMotion"])}
+    alone = modeling.fit_status_by_season(both.filter("Season = 2019")).first()
+    assert (alone.passes, alone.log_likelihood) == (got[2019].passes, pytest.approx(got[2019].log_likelihood, abs=1e-6))
+    assert got[2019].log_likelihood == pytest.approx(-Dense(plain, modeling.base_model().fit(both.filter("Season = 2019"))).deviance / 2, abs=1e-3)
+
+
 def test_forest_and_base_model_beat_the_constant(rows):
     got = {r.model: r for r in modeling.random_forest_comparison(rows).collect()}
     assert set(got) == {"random_forest", "base", "constant"}
