@@ -36,6 +36,7 @@ the row count is not.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import logging
 import math
@@ -237,6 +238,15 @@ def _unpack(vec: np.ndarray, D: int) -> _Stats:
 
 # --- driver-side numerics ----------------------------------------------------------------
 
+def _solve_on_one_thread() -> None:
+    """Keep NumPy's OpenBLAS on one thread in this process. Its thread pool can stop answering once the
+    process has started Spark's JVM, and a solve of a hundred or more levels would wait for it forever."""
+    library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+    limit = getattr(library, "scipy_openblas_set_num_threads64_", None)  # absent with another BLAS
+    if limit:
+        limit(1)
+
+
 def _chol_logdet(A: np.ndarray) -> tuple[np.ndarray, float]:
     L = np.linalg.cholesky(A)
     return L, 2.0 * float(np.sum(np.log(np.diag(L))))
@@ -566,6 +576,7 @@ class MixedLogit:
         return out
 
     def _optimise(self, spark: SparkSession, patterns: DataFrame, layout: Layout, states: dict):
+        _solve_on_one_thread()
         active = list(states)
         first = True
         for n_pass in range(self.max_passes):
