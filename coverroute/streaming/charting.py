@@ -38,13 +38,35 @@ def _source(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a stream keeps its state: on disk, so that it may outgrow the memory, and in two partitions per
+    core. Every micro-batch loads and commits each partition, however few rows it brings."""
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     max(16, 2 * spark.sparkContext.defaultParallelism))
+    return {"spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.stateStore.providerClass":
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
+
+
 def _run(rows: DataFrame, mode: str, apply: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool) -> StreamingQuery:
+    """Start the stream. It takes the session's settings as they are at the start, and a restarted one keeps
+    the state's from its checkpoint, so they are put back for the session's other work."""
     writer = rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if not available_now:
-        return writer.start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    conf, settings = rows.sparkSession.conf, _state_settings(rows.sparkSession)
+    before = {name: conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        query = writer.start()
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
+    if available_now:
+        query.awaitTermination()
     return query
 
 
