@@ -26,11 +26,12 @@ def read_charting_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def write_charting_csv(df: DataFrame, path: str, files: int | None = None,
-                       reverse_columns: bool = False) -> None:
+                       reverse_columns: bool = False, rows_per_file: int = 0) -> None:
     """Write a table as CSV the way the feed exports it: header, every field quoted, inner
-    quotes doubled, nulls as ``NA``."""
+    quotes doubled, nulls as ``NA``. ``files`` deals the rows anew to that many files;
+    ``rows_per_file`` begins a new file after so many rows and moves none."""
     cols = list(reversed(df.columns)) if reverse_columns else df.columns
     out = df.select(*[df[c].cast(T.StringType()).alias(c) for c in cols])
     if files:
         out = out.repartition(files)
-    out.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll="true").csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll="true", maxRecordsPerFile=rows_per_file).csv(path)

@@ -86,3 +86,12 @@ def test_a_late_correction_writes_only_its_own_rows(spark, odd_dir, tmp_path):
     now = read_current_plays(spark, str(tmp_path))
     assert now.count() == current_plays(plays).count()
     assert now.filter("CoverageScheme = 'made-up correction'").count() == 1
+
+
+def test_csv_files_of_limited_length_keep_neighbours_together(spark, small_dir, tmp_path):
+    players = read_table(spark, small_dir, "skill_position_players").limit(100).coalesce(1)
+    made_up = players.withColumn("PlayerId", F.monotonically_increasing_id())
+    write_charting_csv(made_up, str(tmp_path / "csv"), rows_per_file=30)
+    back = read_charting_csv(spark, str(tmp_path / "csv"), "skill_position_players")
+    ranges = back.groupBy(F.input_file_name()).agg(F.min("PlayerId").alias("a"), F.max("PlayerId").alias("b"))
+    assert sorted((r.a, r.b) for r in ranges.collect()) == [(0, 29), (30, 59), (60, 89), (90, 99)]
