@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverroute.functions.taxonomy import BLOCKING, PICK, RUN_FAKE, TAXONOMY_ROUTES
@@ -26,36 +26,36 @@ def _checks(df: DataFrame, **values) -> DataFrame:
     return agg.select(F.stack(F.lit(len(values)), *pairs).alias("check", "value"))
 
 
+def _versions(df: DataFrame, mark: Column) -> DataFrame:
+    """Per play: its rows, its different rows (``versions``) and how many of these fulfil ``mark``. Rows of
+    a play are the same if 128 bits of hashes over all columns, and over which of them are null, agree."""
+    values = [v for c in df.columns for v in (F.col(c).isNull(), F.col(c))]
+    digest = [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+    different = (df.select(*PLAY_KEY, *digest, F.coalesce(mark, F.lit(False)).alias("_mark"))
+                 .groupBy(*PLAY_KEY, "_hash1", "_hash2", "_mark").agg(F.count(F.lit(1)).alias("_rows")))
+    return different.groupBy(*PLAY_KEY).agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("versions"),
+                                            F.count_if("_mark").alias("marked"))
+
+
 def chart_quality_report(plays: DataFrame, players: DataFrame) -> DataFrame:
     """One row per known defect of a charting load with its count.
 
-    Exact repeats are counted from one aggregation by every column (rows per distinct row),
-    which also gives the distinct versions per play; each check family is one aggregate and
-    the families are stacked with a union, so no join is needed.
+    Exact repeats are found by play and row digest, so no whole row is shuffled; each check family is
+    one aggregate and the families are stacked with a union, so no join is needed.
     """
-    c = F.col("_c")
-    pbp_groups = plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("_c"))
-    pbp = _checks(pbp_groups,
-                  pbp_rows=F.sum(c), pbp_exact_repeats=F.sum(c - 1),
-                  null_epa=F.sum(F.when(F.col("EPA").isNull(), c).otherwise(0)),
-                  week_outside_1_17=F.sum(F.when(F.coalesce(F.col("Week").between(1, 17), F.lit(False)),
-                                                 0).otherwise(c)))
-    versions = pbp_groups.groupBy(*PLAY_KEY).agg(F.count(F.lit(1)).alias("_v"))
-    plays_part = _checks(versions, pbp_plays=F.count(F.lit(1)),
-                         pbp_corrected_plays=F.count_if(F.col("_v") >= 2))
+    pbp = _checks(plays, pbp_rows=F.count(F.lit(1)), null_epa=F.count_if(F.col("EPA").isNull()),
+                  week_outside_1_17=F.count_if(~F.coalesce(F.col("Week").between(1, 17), F.lit(False))))
+    plays_part = _checks(_versions(plays, F.lit(False)), pbp_plays=F.count(F.lit(1)),
+                         pbp_exact_repeats=F.sum(F.col("rows") - F.col("versions")),
+                         pbp_corrected_plays=F.count_if(F.col("versions") >= 2))
     route = F.col("Route")
-    spp_groups = players.groupBy(*players.columns).agg(F.count(F.lit(1)).alias("_c"))
-    spp = _checks(spp_groups,
-                  spp_rows=F.sum(c), spp_exact_repeats=F.sum(c - 1),
-                  null_route=F.sum(F.when(route.isNull(), c).otherwise(0)),
-                  route_text_null=F.sum(F.when(route == "NULL", c).otherwise(0)),
-                  route_unbinned=F.sum(F.when(route.isNotNull() & ~route.isin(*_NOT_BINNED_OK), c)
-                                       .otherwise(0)),
-                  placeholder_player_rows=F.sum(F.when(F.col("PlayerId") == F.lit(PLACEHOLDER_PLAYER_ID), c)
-                                                .otherwise(0)))
-    two = _checks(spp_groups.filter(F.col("Target") == 1).groupBy(*PLAY_KEY)
-                  .agg(F.count(F.lit(1)).alias("_t")),
-                  plays_two_targets=F.count_if(F.col("_t") >= 2))
+    spp = _checks(players, spp_rows=F.count(F.lit(1)), null_route=F.count_if(route.isNull()),
+                  route_text_null=F.count_if(route == "NULL"),
+                  route_unbinned=F.count_if(route.isNotNull() & ~route.isin(*_NOT_BINNED_OK)),
+                  placeholder_player_rows=F.count_if(F.col("PlayerId") == F.lit(PLACEHOLDER_PLAYER_ID)))
+    two = _checks(_versions(players, F.col("Target") == 1),
+                  spp_exact_repeats=F.sum(F.col("rows") - F.col("versions")),
+                  plays_two_targets=F.count_if(F.col("marked") >= 2))
     targets = players.filter(F.col("Target") == 1).select(*PLAY_KEY)
     pass_keys = plays.filter(F.col("Attempt") == "1").select(*PLAY_KEY).distinct()
     no_target = _checks(pass_keys.join(targets, PLAY_KEY, "left_anti"),

@@ -102,3 +102,17 @@ def test_category_with_only_completions_has_probability_one(spark):
     p = spark.createDataFrame([(1.0,), (0.0,), (0.25,)], "pred double")
     got = p.select(modeling.inverse_logit(modeling.log_odds("pred")).alias("p")).collect()
     assert [r.p for r in got] == pytest.approx([1, 0, 0.25])
+
+
+def test_repeats_are_counted_without_moving_whole_rows(spark, small_dir):
+    plays = read_table(spark, small_dir, "play_by_play").dropDuplicates(["GameID", "EventID"]).limit(3).localCheckpoint()
+    players = read_table(spark, small_dir, "skill_position_players").limit(0)
+    one = plays.limit(1)
+    # made-up versions: the same text in two different columns, each beside a null, and one exact copy
+    left = one.withColumns({"ThrowDepth": F.lit("x"), "Shotgun": F.lit(None).cast("string")})
+    right = one.withColumns({"ThrowDepth": F.lit(None).cast("string"), "Shotgun": F.lit("x")})
+    report = quality.chart_quality_report(plays.union(left).union(right).union(right), players)
+    found = {r.check: r.value for r in report.collect()}
+    assert [found[f"pbp_{c}"] for c in ("rows", "exact_repeats", "plays", "corrected_plays")] == [6, 1, 3, 1]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not any("PlayDesc" in line for line in plan.splitlines() if "Exchange" in line)
