@@ -72,16 +72,17 @@ def load_play_by_play(raw: DataFrame, clean_path: str, quarantine_path: str) ->
 def load_skill_position_players(raw: DataFrame, plays: DataFrame, clean_path: str,
                                 quarantine_path: str) -> DataFrame:
     """Validate player rows: key present, the play exists, Target and Reception are 0, 1 or
-    null."""
+    null. Only play keys are compared with the play table; the keys it lacks, few in a sound load,
+    are written once and then looked up from the player rows where these lie."""
     df = apply_schema(raw, SKILL_POSITION_PLAYERS_SCHEMA)
-    known = plays.select(*PLAY_KEY).distinct().withColumn("_known", F.lit(True))
+    unknown = materialize(df.select(*PLAY_KEY).dropna().distinct().join(plays.select(*PLAY_KEY), PLAY_KEY, "left_anti"))
     flag_bad = lambda c: F.col(c).isNotNull() & ~F.col(c).isin(0, 1)
-    tagged = df.join(known, PLAY_KEY, "left").withColumn(RULE, first_failed_rule([
+    tagged = df.join(unknown.withColumn("_unknown", F.lit(True)), PLAY_KEY, "left").withColumn(RULE, first_failed_rule([
         ("missing_key", _null("GameID", "EventID")),
-        ("unknown_play", F.col("_known").isNull()),
+        ("unknown_play", F.col("_unknown").isNotNull()),
         ("bad_flag", flag_bad("Target") | flag_bad("Reception")),
     ]))
-    return write_split(materialize(tagged), df.columns, clean_path, quarantine_path)
+    return write_split(tagged, df.columns, clean_path, quarantine_path)
 
 
 def load_game_info(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

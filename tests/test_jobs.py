@@ -97,3 +97,22 @@ def test_coverage_model_leaderboard_matches_pandas(spark, small_dir):
     assert got["coe_base"].to_numpy() == pytest.approx(want["coe_base"].to_numpy(), abs=1e-12)
     assert (got["coe_base"] - got["coe_coverage"]).to_numpy() == \
         pytest.approx(got["absorbed"].to_numpy(), abs=1e-15)
+
+
+def test_player_rows_are_checked_by_play_key_alone(spark, small_dir, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(loaders, "materialize", lambda df: written.append(df.columns) or df)
+    plays = read_table(spark, small_dir, "play_by_play")
+    good = read_table(spark, small_dir, "skill_position_players").join(
+        plays.select("GameID", "EventID"), ["GameID", "EventID"], "left_semi").limit(20).localCheckpoint()
+    one = good.limit(1)
+    # made-up rows, each breaking one rule
+    bad = {"missing_key": one.withColumn("EventID", F.lit(None).cast("long")),
+           "unknown_play": one.withColumn("GameID", F.lit(-1).cast("long")), "bad_flag": one.withColumn("Target", F.lit(7))}
+    raw = good
+    for rows in bad.values():
+        raw = raw.unionByName(rows.select(good.columns))
+    clean = loaders.load_skill_position_players(raw, plays, f"{tmp_path}/clean", f"{tmp_path}/bad")
+    assert clean.exceptAll(good.select(clean.columns)).count() == 0 and clean.count() == 20
+    assert sorted(r[loaders.RULE] for r in spark.read.parquet(f"{tmp_path}/bad").collect()) == sorted(bad)
+    assert written == [["GameID", "EventID"]]
