@@ -3,8 +3,8 @@
 Merging is associative, commutative and idempotent (the greatest whole row per key, ordered by
 ``ChartedAt`` first and then by every column, so rows charted at the same instant are broken the
 same way every time), so the result does not depend on how rows were batched, in which order batches arrive, or whether a
-batch is applied twice. The aggregation combines rows map-side, so even a key holding a large
-share of all rows costs one row per task in the shuffle.
+batch is applied twice. Picking the greatest row sorts whole rows, so they are dealt by key first: a task
+then sorts its share of the plays and not all rows of a large file.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     keyed = df.filter(reduce(and_, [F.col(k).isNotNull() for k in keys]))
     row = F.struct(F.col(order).alias("_order"), *[F.col(c) for c in cols if c != order],
                    F.col(order))
-    latest = keyed.groupBy(*keys).agg(F.max(row).alias("_row"))
+    latest = keyed.repartition(*keys).groupBy(*keys).agg(F.max(row).alias("_row"))
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 

@@ -88,6 +88,12 @@ def test_a_late_correction_writes_only_its_own_rows(spark, odd_dir, tmp_path):
     assert now.filter("CoverageScheme = 'made-up correction'").count() == 1
 
 
+def test_whole_rows_are_sorted_only_after_they_are_dealt_by_play(spark, small_dir):
+    plan = current_plays(read_table(spark, small_dir, "play_by_play"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("SortAggregate") < plan.index("Exchange")
+
+
 def test_csv_files_of_limited_length_keep_neighbours_together(spark, small_dir, tmp_path):
     players = read_table(spark, small_dir, "skill_position_players").limit(100).coalesce(1)
     made_up = players.withColumn("PlayerId", F.monotonically_increasing_id())
