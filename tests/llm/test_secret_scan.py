@@ -7,9 +7,9 @@ from math import erfc, sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from coverroute.llm import jobs
+from coverroute.llm import jobs, secret_scan
 from coverroute.llm.secret_scan import (BASE32_SIGNS, BASE64_SIGNS, BINS_PER_DECADE, HEX_SIGNS, randomness,
-                                        ruled_out_levels, scan_secrets, tested_strings)
+                                        ruled_out_levels, scan_secrets)
 from tests.llm import texts
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -97,7 +97,7 @@ def test_limits_keep_the_share_of_false_finds(spark):
                for signs in [rng.choice([BASE64_SIGNS, HEX_SIGNS, "ab1", "home/dat0"])]]
     docs = spark.createDataFrame([(f"{a} and {b}",) for a, b in zip(strings[::2], strings[1::2])], "text string")
     levels = defaultdict(Counter)
-    for r in docs.select(F.explode(tested_strings(F.col("text"))).alias("x")).select("x.*").collect():
+    for r in docs.select(F.explode(secret_scan.tested_strings(F.col("text"))).alias("x")).select("x.*").collect():
         levels[r.family][r.level] += 1
     want = {}
     for family, counts in levels.items():
