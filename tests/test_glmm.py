@@ -132,3 +132,20 @@ def test_inverse_logit_is_finite_at_extremes(spark):
     out = spark.createDataFrame([(-800.0,), (0.0,), (800.0,)], "v double") \
         .select(inverse_logit("v").alias("p")).collect()
     assert [r["p"] for r in out] == pytest.approx([0.0, 0.5, 1.0])
+
+
+def test_passes_read_the_patterns_in_two_tasks_per_core(spark, monkeypatch):
+    name, seen = "spark.sql.shuffle.partitions", []
+    before, fit_patterns = spark.conf.get(name), MixedLogit._fit_patterns
+
+    def noted(self, spark, patterns, factors):
+        seen.append(patterns.rdd.getNumPartitions())
+        return fit_patterns(self, spark, patterns, factors)
+
+    monkeypatch.setattr(MixedLogit, "_fit_patterns", noted)
+    spark.conf.set(name, "100")
+    try:
+        MixedLogit(["x"], ["shot"], ["team"], label="y").fit(spark.createDataFrame(simulated(3)))
+    finally:
+        spark.conf.set(name, before)
+    assert 0 < seen[0] <= 2 * spark.sparkContext.defaultParallelism
