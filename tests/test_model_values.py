@@ -230,6 +230,17 @@ def test_forest_and_base_model_beat_the_constant(rows):
     assert max(got["random_forest"].log_loss, got["base"].log_loss) < got["constant"].log_loss
 
 
+def test_forest_rows_are_dealt_evenly(spark, monkeypatch):
+    """Made up: all rows come in one part."""
+    rows = spark.createDataFrame(made_up_frame(7)).coalesce(1)
+    assert modeling.dealt_evenly(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(modeling, "FOREST_TASK_ROWS", 300)
+    dealt = modeling.dealt_evenly(rows)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 1.3 * 300
+    assert sorted(dealt.collect()) == sorted(rows.collect())
+
+
 def test_a_play_with_two_targets_counts_each_pair_once(spark):
     """Made-up shares: play 1 has two combinations and two model rows, so four pairs."""
     names = "Other Short Vertical Crossing Interior Screen DoubleMove".split()
