@@ -10,7 +10,7 @@ are merged and the long ones are merely probed for the candidates that the short
    have at least k of the listed shingles in common. Most sets share too few shingles with any
    other and are out after counting; the counting packs shingles into arrays.
 3. For the rest, the k - 1 longest lists of each set are set aside; linked sets still meet in one
-   of the short lists that remain.
+   of the short lists that remain. Of lists with the same members one is kept.
 4. Near copies nearly always share some of their first few shingles, so each set is compared with one
    member of these few lists. That joins most groups, and lists whose members are all in one group
    are done with. Each short list that is left compares its members with a few of them, then all pairs
@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,8 @@ EARLY = 4
 HEADS = 4
 #: Size of the summary of a set that rules out most pairs without a look at the sets.
 PARITY_BITS = 512
+#: Bits of the table that tells which texts are compared; 4 MB at any number of texts.
+TABLE_BITS = 1 << 25
 #: Stands for "several sets of this batch" where a set is expected.
 SEVERAL = 0
 
@@ -128,9 +131,30 @@ def _count_shared(group: pa.Table) -> pa.Table:
                      "shared": np.r_[counts, joined("counts", np.int64)].astype(np.int64)})
 
 
-def _whole_sets(size: int):
+def _place(column: str) -> Column:
+    """The bit that stands for a value, from 1."""
+    return F.pmod(F.xxhash64(column), F.lit(TABLE_BITS)) + 1
+
+
+def _bit_table(values: DataFrame, column: str) -> np.ndarray:
+    """A table with the bits of all values set. It is small enough for every task, so rows can be left
+    out where they are read; the few others that share a bit with a value must be sorted out later."""
+    rows = (values.select(_place(column).alias("place"))
+            .groupBy(F.bitmap_bucket_number("place").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    table = np.zeros((TABLE_BITS // (1 << 15), 1 << 12), np.uint8)
+    for part, bits in rows:
+        table[part - 1] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
+
+
+def _whole_sets(size: int, table: Broadcast):
+    """The sets of all texts whose ``place`` is in the table."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch["place"].to_numpy() - 1
+            batch = batch.filter(pa.array((table.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
             for at in range(0, len(batch), 500):
                 sets = list(shingle_sets(batch["text"].slice(at, 500), size))
                 ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
@@ -192,6 +216,7 @@ def _group_sets(sets: DataFrame, percent: int) -> DataFrame:
     lists = materialize(_shared_lists(sets, percent))
     first = compare(_first_pairs(lists.filter("early"), sets, percent))
     short = lists.filter("short").select("shingle", "key", "n", F.col("key").alias("root"))
+    short = materialize(_different_lists(short))
     lists = materialize(_regroup(short, first).join(sets.select("key", "parity"), "key"))
 
     one = F.struct("key", "n", "parity", "root")
@@ -200,10 +225,27 @@ def _group_sets(sets: DataFrame, percent: int) -> DataFrame:
     heads = heads.select("shingle", F.inline("heads"))
     second = compare(_apart(lists, heads, percent))
     lists = materialize(_regroup(lists, second))
-    rest = compare(_apart(lists, lists, percent))
+    rest = compare(_apart(_outside_main_group(lists), lists, percent))
     return connected_components(first.unionByName(second).unionByName(rest))
 
 
+def _different_lists(lists: DataFrame) -> DataFrame:
+    """One of all lists with the same members, and no list with a single one. A passage that some texts
+    share makes a list per shingle, all with these texts as members."""
+    members = lists.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("size"), *[F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"hash_{i}") for i in range(2)])
+    one = members.filter("size > 1").groupBy("size", "hash_0", "hash_1").agg(F.min("shingle").alias("shingle"))
+    return lists.join(one.select("shingle"), "shingle", "left_semi")
+
+
+def _outside_main_group(lists: DataFrame) -> DataFrame:
+    """The members of each list that aren't in its most frequent group. Of any two members in different
+    groups, one is among them, so a list needn't be paired with all of itself."""
+    groups = lists.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("size"))
+    main = groups.groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("main"))
+    return lists.join(main, "shingle").filter("root != main").drop("main")
+
+
 def _may_link(percent: int) -> Column:
     """Whether two sets may be linked by their sizes and parity bits. Every shingle that only one set
     has flips one parity bit, so the bits that differ never outnumber the shingles that differ."""
@@ -257,9 +299,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     least = F.greatest(F.lit(1), F.floor(F.floor((percent * F.col("n") + 99) / 100) / 4))
     nodes = members.filter("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     active = materialize(nodes.join(counted, "key").filter(F.col("shared") >= least).select("id", "key"))
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(active, "id"))
     sets = materialize(
-        texts.join(active.select(F.col("id").alias("of")), F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text")
-        .mapInArrow(_whole_sets(size), "key long, n long, shingles array<long>, parity array<long>")
+        texts.select("text", _place("id").alias("place"))
+        .mapInArrow(_whole_sets(size, table), "key long, n long, shingles array<long>, parity array<long>")
         .join(active.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
     groups = materialize(_group_sets(sets, percent))

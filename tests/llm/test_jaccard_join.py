@@ -1,9 +1,12 @@
 import random
 import re
 
+import numpy as np
+
 from coverroute.llm import jobs
 from coverroute.llm.components import connected_components
-from coverroute.llm.jaccard_join import drop_near_copies, similar_groups
+from coverroute.llm.jaccard_join import (_bit_table, _different_lists, _outside_main_group, _place, drop_near_copies,
+                                         similar_groups)
 from tests.llm import texts
 
 
@@ -77,3 +80,24 @@ def test_texts_without_an_id_are_linked(spark):
                                  "doc_id long, text string")
     got = {(r.id, r.n_shingles): r.component_id for r in similar_groups(docs).collect()}
     assert sorted(v or -1 for v in got.values()) == [-1, 7, 7, 9]
+
+
+def test_a_passage_shared_by_the_same_texts_is_one_list(spark):
+    rows = [(shingle, key, 9, key) for shingle in range(50) for key in (1, 2, 3)]
+    rows += [(60, 1, 9, 1), (60, 2, 9, 2), (70, 3, 9, 3)]
+    lists = spark.createDataFrame(rows, "shingle long, key long, n long, root long")
+    got = _different_lists(lists).collect()
+    assert sorted((r.shingle, r.key) for r in got) == [(0, 1), (0, 2), (0, 3), (60, 1), (60, 2)]
+
+
+def test_members_of_the_main_group_are_not_paired_with_each_other(spark):
+    rows = [(1, key, 7) for key in range(100)] + [(1, 200, 8), (1, 201, 9), (2, 5, 7), (2, 200, 8), (2, 202, 8)]
+    lists = spark.createDataFrame(rows, "shingle long, key long, root long")
+    assert sorted((r.shingle, r.key) for r in _outside_main_group(lists).collect()) == [(1, 200), (1, 201), (2, 5)]
+
+
+def test_the_table_holds_the_bits_of_its_values(spark):
+    table = _bit_table(spark.createDataFrame([(None,), (5,), (2**60,)], "id long"), "id")
+    assert int(np.unpackbits(table).sum()) == 3
+    places = spark.createDataFrame([(None,), (5,), (2**60,), (6,)], "id long").select(_place("id")).collect()
+    assert [int(table[(p - 1) >> 3] >> ((p - 1) & 7)) & 1 for p, in places] == [1, 1, 1, 0]
