@@ -18,6 +18,8 @@ decode to nothing.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +33,8 @@ MARK = "▁"
 #: more words.
 SLICE_BYTES = 4 << 20
 WORDS_PER_STEP = 200_000
+#: Pairs of pieces that a task remembers; they take about 150 bytes each.
+KNOWN_PAIRS = 500_000
 
 
 @dataclass
@@ -82,10 +86,10 @@ class PieceModel:
         """Whether ``piece`` stays as it is after ``before`` (or at the start)."""
         known = self.fits.get((before, piece))
         if known is None:
-            if len(self.fits) > 2_000_000:
+            if len(self.fits) >= KNOWN_PAIRS:
                 self.fits.clear()
             known = self.merge(before + piece) == ([before, piece] if before else [piece])
-            self.fits[before, piece] = known
+            self.fits[sys.intern(before), sys.intern(piece)] = known
         return known
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
@@ -126,13 +130,19 @@ def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nd
     return values[np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def encode_batch(model: PieceModel, texts: pa.Array) -> pa.Array:
-    """Ids of every text."""
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of bounded size; a longer text is a slice of its own."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     cuts = np.searchsorted(sizes, np.arange(SLICE_BYTES, sizes[-1] if len(sizes) else 0, SLICE_BYTES))
     bounds = np.unique(np.r_[0, cuts, len(texts)])
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        yield texts.slice(a, b - a)
+
+
+def encode_batch(model: PieceModel, texts: pa.Array) -> pa.Array:
+    """Ids of every text."""
     return pa.concat_arrays([pa.array([], pa.list_(pa.int32()))] + [
-        _encode_slice(model, texts.slice(a, b - a)) for a, b in zip(bounds[:-1], bounds[1:])])
+        _encode_slice(model, some) for some in text_slices(texts)])
 
 
 def _encode_slice(model: PieceModel, texts: pa.Array) -> pa.Array:
@@ -194,12 +204,21 @@ def decode_batch(model: PieceModel, ids: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def encode_in_slices(model: PieceModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Ids of every text, handed on slice by slice: the ids of a whole batch never are in memory
+    together, and what a slice took is given back before the next one."""
+    for texts in batches:
+        for some in text_slices(texts):
+            yield _encode_slice(model, some)
+            pa.default_memory_pool().release_unused()
+
+
 def encode_pieces(text: Column, model: PieceModel) -> Column:
     """The ids of a text column."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return encode_batch(model, texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_in_slices(model, batches)
 
     return encode(text)
 

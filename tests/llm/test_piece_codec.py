@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from coverroute.llm import jobs
-from coverroute.llm.piece_codec import PieceModel, decode_pieces, encode_batch, encode_pieces
+from coverroute.llm.piece_codec import (SLICE_BYTES, PieceModel, decode_pieces, encode_batch, encode_in_slices,
+                                        encode_pieces)
 from tests.llm import texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -42,6 +43,13 @@ def test_round_trip(spark, model):
     assert docs.limit(0).withColumn("ids", encode_pieces(F.col("text"), model)).count() == 0
 
 
+def test_ids_of_a_large_batch_come_in_slices(model):
+    some = [*ODD, None, *["a few words\n" * 20_000] * 60]
+    parts = list(encode_in_slices(model, iter([pa.array(some), pa.array([], pa.string()), pa.array(ODD)])))
+    assert max(p.nbytes for p in parts) < 2 * SLICE_BYTES < sum(p.nbytes for p in parts)
+    assert pa.concat_arrays(parts).to_pylist() == encode_batch(model, pa.array(some + ODD)).to_pylist()
+
+
 def test_job_tells_whether_texts_are_restored(spark, tmp_path):
     data = texts.rows(extra=["a\u2581b"])  # the sign that stands for a space in pieces
     got = texts.by_id(jobs.piece_ids_job(spark, texts.write(spark, tmp_path, data)))
