@@ -28,13 +28,15 @@ KINDS = ["email", "ip", "card", "phone", "context"]
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|$)){4}$"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+#: Numbers of fewer than 13 digits are no cards.
+CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Strings that may be identifiers: at least five signs, one of them a digit.
-STRING = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*+[0-9])[^\x20\x09-\x0D]{5,}+"
-#: The two words before a string on its line, or the only one if it begins the line.
-BEFORE = (r"(?:[\x0A-\x0D][\x20\x09]*+|(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]++[\x20\x09]++[^\x20\x09-\x0D]))"
+STRING = r"(?<!\S)(?=\S*[0-9])\S{5,}+"
+#: The two words before a string on its line, or the only one if it begins the line. The search begins at
+#: the end, as the text before a string may be long.
+BEFORE = (r"(?s).*(?:[\x0A-\x0D][\x20\x09]*+|(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]++[\x20\x09]++[^\x20\x09-\x0D]))"
           r"([^\x20\x09-\x0D]++(?:[\x20\x09]++[^\x20\x09-\x0D]++)?+)[\x20\x09]++\z")
 
 
@@ -56,7 +58,7 @@ def known_forms(text: Column) -> Column:
         F.length(digits(m["match"])).between(13, 19), passes_luhn(digits(m["match"]))).otherwise(False))
     phones = F.filter(find_all(text, PHONE), lambda m: F.length(digits(m["match"])).between(9, 15))
     ips = F.filter(find_all(text, IP), lambda m: m["match"].rlike(IP_PARTS))
-    return F.concat(as_kind("email", find_all(text, EMAIL)), as_kind("ip", ips),
+    return F.concat(as_kind("email", find_all(text, EMAIL, sign="@")), as_kind("ip", ips),
                     as_kind("card", cards), as_kind("phone", phones))
 
 

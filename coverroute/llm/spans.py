@@ -26,16 +26,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda all_: F.aggregate(F.filter(steps, lambda s: s < F.size(all_)), all_, reach))
 
 
-def find_all(text: Column, pattern: str, group: int = 0) -> Column:
+def find_all(text: Column, pattern: str, group: int = 0, sign: str = "") -> Column:
     """The leftmost non-overlapping matches as structs of ``start`` and ``end`` (code points, end
     exclusive), ``match``, the captured ``value`` and the text ``before`` it since the last match. A
-    match must not be empty."""
+    match must not be empty. Texts without ``sign``, which every match must contain, are not searched."""
     none = F.array().cast("array<struct<start:long,end:long,match:string,value:string,before:string>>")
 
     def place(before: Column) -> Column:
-        found = F.arrays_zip(before.alias("before"),
-                             F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-                             F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+        groups = {"match": 0, "value": group} if group else {"match": 0}
+        found = F.arrays_zip(before.alias("before"), *[
+            F.regexp_extract_all(text, F.lit(pattern), F.lit(g)).alias(name) for name, g in groups.items()])
         # The piece after the last match has no match of its own.
         return let(F.filter(found, lambda x: x["match"].isNotNull()), locate)
 
@@ -43,9 +43,10 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
         lengths = F.transform(found, lambda x: (F.length(x["before"]) + F.length(x["match"])).cast("long"))
         return F.zip_with(found, running(lengths, lambda a, b: a + b), lambda x, end: F.struct(
             (end - F.length(x["match"])).alias("start"), end.alias("end"), x["match"].alias("match"),
-            x["value"].alias("value"), x["before"].alias("before")))
+            x["value" if group else "match"].alias("value"), x["before"].alias("before")))
 
-    return F.when(text.rlike(pattern), let(F.split(text, pattern, -1), place)).otherwise(none)
+    found = F.contains(text, F.lit(sign)) & text.rlike(pattern) if sign else text.rlike(pattern)
+    return F.when(found, let(F.split(text, pattern, -1), place)).otherwise(none)
 
 
 def overlaps(spans: Column, others: Column) -> Column:
