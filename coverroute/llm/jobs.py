op5_licence_labels: keep the texts out of the join by id

Symptom: the job shuffled more than it read, as every text went through the join that adds the licences to the rows.
Evidence: over 0.10 GB of documents one stage wrote 114 MB of shuffle, all but a fraction of the total; the text was only needed afterwards to count the words before the first and the last phrase.
Fix: the two word places are worked out before the scan, so the join carries counts and places but no texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 927 -> 918 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 7795 -> 7340 s, shuffle 6.93 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 124 -> 118 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 354 -> 376 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -138,17 +138,18 @@ def licence_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select(
         "doc_id", "text", licences.count_words(text).alias("n_words"),
         licences.named_licences(text).alias("named"))
-    found = licences.scan_licences(docs)
     starts = F.transform("named", lambda x: x["start"])
 
     def word_at(start):
         before = F.substring(text, F.lit(1), start.cast("int"))
         return F.when(F.size("named") > 0, licences.count_words(before))
 
+    # What needs the text is worked out before the scan, whose join then moves no texts.
+    found = licences.scan_licences(docs.withColumns({
+        "first_word": word_at(F.array_min(starts)), "last_word": word_at(F.array_max(starts))}))
     names = F.transform("named", lambda x: x["label"])
     return found.select(
-        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
-        word_at(F.array_min(starts)).alias("first_word"), word_at(F.array_max(starts)).alias("last_word"),
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct(names)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(names, "licences")), ",").alias("labels"),
         F.when(F.size("named") > 0, 1.0).otherwise(F.col("licence_score")).alias("score"))

@@ -33,6 +33,33 @@ def test_phrases_match_plain_python(spark, tmp_path):
         assert {label for _, label in places} <= set(r.labels.split(",")) and 0 <= r.score <= 1
 
 
+def test_rows_repeating_an_id_keep_their_own_places(spark, tmp_path):
+    data = [(1, "cc by nc and cc by nc"), (1, "a b under the mit license"), (1, "none"), (None, "x cc by nc"), (None, None),
+            (2, "")]
+    folder = texts.write(spark, tmp_path, [(i, text, "en", "a", 0) for i, text in data])
+    got = sorted(map(repr, (tuple(r)[1:5] for r in jobs.licence_labels_job(spark, folder).select(
+        "labels", "n_words", "n_base", "first_word", "last_word").collect())))
+    want = []
+    for _, text in data:
+        n, places = base(text)
+        starts = [i for i, _ in places]
+        want.append((n, len(places), min(starts, default=None), max(starts, default=None)))
+    assert got == sorted(map(repr, want))
+
+
+def test_the_join_moves_no_texts(spark, tmp_path, capsys):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        jobs.licence_labels_job(spark, texts.write(spark, tmp_path, texts.rows())).explain("formatted")
+    finally:
+        spark.conf.set(name, before)
+    moved = re.findall(r"\) Exchange *\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("n_words#" in columns for columns in moved)
+    assert not any(re.search(r"\b(text|row)#", columns) for columns in moved)
+
+
 def test_notices_are_found_by_their_wording(spark):
     notices = {
         1: ("x y z. This work is licensed under the GNU General Public License, version 3. More", ["gpl"]),
