@@ -5,7 +5,7 @@ from collections import defaultdict
 from statistics import mean
 
 from coverroute.llm import jobs
-from coverroute.llm.personal_data import find_personal_data, trusted_strings
+from coverroute.llm.personal_data import find_personal_data, strings_in_context, trusted_strings
 from tests.llm import texts
 
 # Made-up personal data, for these tests only.
@@ -44,6 +44,24 @@ def test_known_forms_match_plain_python(spark, tmp_path):
             sum(s[0] == k for s in want) for k in ("email", "ip", "card", "phone")]
 
 
+def test_texts_without_digits_are_not_searched_for_strings(spark, capsys):
+    docs = spark.createDataFrame([(1, "write to me@example.org"), (2, "room number 12345-b"), (3, None)], "id long, body string")
+    found = strings_in_context(docs, "id", "body")
+    assert [(r.id, r.string, r.pattern) for r in found.collect()] == [(2, "12345-b", "room number")]
+    found.explain("formatted")
+    conditions = re.findall(r"Condition : (.*)", capsys.readouterr().out)
+    assert any(re.search(r"RLIKE\(.*, \[0-9\]\)", c) for c in conditions)
+
+
+def test_rows_repeating_an_id_keep_their_own_known_forms(spark):
+    # Made-up personal data, for this test only.
+    data = [(1, "me@example.org"), (1, "no data"), (1, "from 10.0.0.1 to 10.0.0.2.3 and 1234.5.6.7"), (None, "+49 30 1234567"),
+            (None, None), (2, ""), (2, "+ 4111111111111111 @")]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    got = sorted(repr((r.doc_id, r.text, [tuple(s) for s in r.personal])) for r in find_personal_data(docs).collect())
+    assert got == sorted(repr((i, text, base(text))) for i, text in data)
+
+
 def test_context_reveals_unknown_identifiers(spark):
     rows = [(i, f"{texts.prose(i, 20)} please contact person{i}@mail.example.com soon") for i in range(30)]
     rows += [(100, "please contact agent-7731/x today"), (101, "room number 12345-b is free"), (102, None)]
